@@ -13,14 +13,15 @@ def melt_months(wide: DataFrame, id_cols: list[str], value_name: str = "price",
     """One row per id row and month column, missing values kept; NaN becomes null.
 
     The month is parsed from each column name (p_YYYY_MM_DD) once, on the
-    driver, so rows carry it as a literal rather than re-parsing per row.
+    driver, and written as a date literal into one ``stack`` generator, so
+    rows never re-parse it and the plan is built from a single expression
+    however many months the table holds.
     """
     months = month_columns(wide.columns)
-    labelled = wide.select(*id_cols, *[
-        F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double")).alias(day)
-        for col, day in months])
-    long = labelled.unpivot(id_cols, [day for _, day in months], "_month", value_name)
-    return long.select(*id_cols, F.col("_month").cast("date").alias(date_name), F.col(value_name))
+    pairs = ", ".join(f"DATE'{day}', CAST(`{col}` AS DOUBLE)" for col, day in months)
+    quoted = [f"`{c}`" for c in id_cols]
+    long = wide.selectExpr(*quoted, f"stack({len(months)}, {pairs}) AS (`{date_name}`, `{value_name}`)")
+    return long.withColumn(value_name, F.nanvl(F.col(value_name), F.lit(None).cast("double")))
 
 
 def zero_filled_grid(counts: DataFrame, row: str, col: str, value: str, col_values: list[str]) -> DataFrame:
