@@ -15,19 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metroscope.session import scratch_dir
+from metroscope.sources.files import store
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 SMALL_ROWS = 1_000_000
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder in the shared storage and read it back."""
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _numbered(df: DataFrame, group_cols: list[str], order_cols: list[Column]) -> DataFrame:
     """Sort globally and stamp each row with (partition, position in partition).
 

@@ -20,7 +20,7 @@ from metroscope.operators.series import change_vs_lag
 from metroscope.plans.companies import SOURCES, read_sources, stack_companies, with_clean_keys
 from metroscope.plans.prices import clean_price_series_from, name_filled_from
 from metroscope.session import default_output_dir
-from metroscope.sources.files import report_count, write_table
+from metroscope.sources.files import report_count, store, write_table
 from metroscope.sources.tables import read_table
 
 log = logging.getLogger("metroscope")
@@ -90,7 +90,7 @@ def companies_with_housing_from(sources: dict[str, DataFrame], hpi: DataFrame, w
     """
     series = clean_price_series_from(name_filled_from(wide))
     combined = combined_housing_from(hpi, series, clean_keys_first=(mode == "clean_keys_first"))
-    snapshot = latest_snapshot_from(combined, per_city=(mode == "per_city"))
+    snapshot = store(latest_snapshot_from(combined, per_city=(mode == "per_city")), "housing-snapshot")
     companies = with_clean_keys(stack_companies(sources))
     return attach_housing(companies, snapshot)
 
@@ -178,8 +178,8 @@ def hpi_spelling_conflicts_from(hpi: DataFrame) -> DataFrame:
 
 def housing_key_coverage_from(sources: dict[str, DataFrame], snapshot: DataFrame) -> DataFrame:
     """Per company source: rows, rows whose cleaned key is in the snapshot, and the share."""
-    keys = (snapshot.select(F.struct("city", "state").alias("_gk")).distinct()
-            .withColumn("_matched", F.lit(1)))
+    keys = store(snapshot.select(F.struct("city", "state").alias("_gk")).distinct()
+            .withColumn("_matched", F.lit(1)), "snapshot-keys")
     frames = []
     for name in SOURCES:
         city = "locality" if name == "company_directory" else "city"

@@ -102,7 +102,7 @@ def incremental_panel_upsert(spark: SparkSession, data_dir: str, store: str | No
 # ---- monthly price releases --------------------------------------------------
 
 def apply_price_release(spark: SparkSession, store: str, release: str, seq: int, wide_release: DataFrame,
-                        applied: set[str] | None = None) -> bool:
+                        applied: set[str] | None = None, previous_release: str | None = None) -> bool:
     """Fill one release of month columns, continuing each name's last known price.
 
     The carry table (one row per region name: the last filled price in
@@ -115,15 +115,17 @@ def apply_price_release(spark: SparkSession, store: str, release: str, seq: int,
     months = [day for _, day in month_columns(wide_release.columns)]
     long = melt_months(wide_release, PRICE_ID_COLUMNS)
     long = long.withColumn("RegionName", strip_text("RegionName")).withColumn("StateName", strip_text("StateName"))
-    filled = forward_fill(long, ["RegionName"], ["date", "RegionID"], "price", bucket=F.year("date"))
-    previous = _previous_carry(spark, store)
+    filled = forward_fill(long, ["RegionName"], ["date", "RegionID"], "price", bucket=F.month("date"))
+    previous = (spark.read.parquet(f"{store}/carry/delivery={previous_release}") if previous_release
+                else _previous_carry(spark, store))
     if previous is not None:
         carry = previous.select("RegionName", F.col("price").alias("_carry"))
         filled = filled.join(carry, "RegionName", "left").withColumn(
             "price", F.coalesce(F.col("price"), F.col("_carry"))).drop("_carry")
     rows = filled.select(*PRICE_ID_COLUMNS, "date", "price").withColumn("_seq", F.lit(seq))
-    rows.where(F.col("price").isNotNull()).write.mode("overwrite").parquet(f"{store}/parts/delivery={release}")
-    last = rows.where(F.col("price").isNotNull()).groupBy("RegionName").agg(
+    part = f"{store}/parts/delivery={release}"
+    rows.where(F.col("price").isNotNull()).write.mode("overwrite").parquet(part)
+    last = spark.read.parquet(part).groupBy("RegionName").agg(
         F.max_by(F.struct("date", "RegionID", "price"), F.struct("date", "RegionID")).alias("_l")).select(
         "RegionName", "_l.date", "_l.RegionID", "_l.price")
     if previous is not None:
@@ -159,8 +161,11 @@ def incremental_price_refresh(spark: SparkSession, data_dir: str, store: str | N
     for col, day in month_columns(wide.columns):
         by_year.setdefault(day[:4], []).append(col)
     applied = applied_deliveries(spark, store)
+    previous = None
     for seq, year in enumerate(sorted(by_year)):
-        apply_price_release(spark, store, year, seq, wide.select(*PRICE_ID_COLUMNS, *by_year[year]), applied)
+        apply_price_release(spark, store, year, seq, wide.select(*PRICE_ID_COLUMNS, *by_year[year]), applied,
+                            previous)
+        previous = year
     parts = spark.read.parquet(f"{store}/parts")
     applied = spark.read.parquet(f"{store}/applied").select("delivery").distinct()
     return parts.join(F.broadcast(applied), "delivery", "left_semi").select(*PRICE_ID_COLUMNS, "date", "price")

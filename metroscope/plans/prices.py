@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from metroscope.functions.dates import quarter_index
 from metroscope.functions.places import strip_text
 from metroscope.operators.fill import forward_fill
-from metroscope.operators.ranking import store
 from metroscope.operators.reshape import melt_months
 from metroscope.operators.series import change_vs_lag
 from metroscope.session import default_output_dir
-from metroscope.sources.files import report_count, write_table
+from metroscope.sources.files import report_count, store, write_table
 from metroscope.sources.tables import PRICE_ID_COLUMNS, read_table
 
 log = logging.getLogger("metroscope")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from metroscope.functions.dates import years_between
 from metroscope.functions.numbers import bucket_floor, parse_number
-from metroscope.operators.ranking import prefix_sum, sequential_rank, store
+from metroscope.operators.ranking import prefix_sum, sequential_rank
 from metroscope.operators.reshape import zero_filled_grid
 from metroscope.operators.stats import approx_quantiles, box_whiskers, exact_quantiles, value_counts
 from metroscope.session import default_output_dir
-from metroscope.sources.files import report_count, write_table
+from metroscope.sources.files import report_count, store, write_table
 from metroscope.sources.tables import read_table
 
 # Size bands shown by the housing-cost charts, in display (size) order;

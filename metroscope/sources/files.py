@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metroscope.functions.numbers import MISSING_TOKENS
+from metroscope.session import scratch_dir
 
 log = logging.getLogger("metroscope")
 
@@ -62,6 +63,18 @@ def write_table(df: DataFrame, path: str, order_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared storage and read it back.
+
+    Used where one intermediate feeds several steps (a size check, a
+    subquery and a join), so it is computed once, and where a lineage cut
+    lets a lost executor re-read files instead of re-running upstream work.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def report_count(label: str, df: DataFrame) -> int:
     """Log and return the row count of a (stored) table."""
     n = df.count()
