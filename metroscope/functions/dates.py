@@ -31,6 +31,12 @@ def quarter_sort_key(col) -> Column:
     return F.when(label.rlike(QUARTER_LABEL), F.substring(label, 6, 1).cast("int")).otherwise(F.lit(9))
 
 
+def parse_date(col, fmt: str | None = None) -> Column:
+    """Parse text dates (ISO by default, else the given pattern); bad text fails the job."""
+    c = as_col(col)
+    return F.to_date(c, fmt) if fmt else F.to_date(c)
+
+
 def years_between(start, end) -> Column:
     """Whole days from start to end divided by 365.25."""
     return F.datediff(as_col(end), as_col(start)).cast("double") / F.lit(365.25)

@@ -40,6 +40,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return text.select(*cols)
 
 
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strip white space from column names (hand-edited CSV headers carry it)."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+def select_present(df: DataFrame, wanted: list[str]) -> DataFrame:
+    """Keep the wanted columns that exist, in the wanted order."""
+    present = set(df.columns)
+    return df.select(*[c for c in wanted if c in present])
+
+
 def csv_sink(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Overwrite a headed CSV folder; values keep their white space."""
     out = df.orderBy(*order_by) if order_by else df

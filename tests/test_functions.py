@@ -64,3 +64,23 @@ def test_split_place_and_years(spark):
 def test_census_region(spark):
     df = spark.createDataFrame([("DC",), ("NY",), ("ny",), ("PR",), (None,)], "s string")
     assert [r[0] for r in df.select(census_region("s")).collect()] == ["South", "Northeast", None, None, None]
+
+
+def test_csv_round_trip(spark, scratch):
+    from pyspark.sql import types as T
+
+    from metroscope.functions.dates import parse_date
+    from metroscope.sources.files import csv_scan, csv_sink, select_present, trim_headers
+    # made-up rows with padded text, quotes and missing-value tokens
+    df = spark.createDataFrame([(1, ' a "q" ', "2020-01-31", "1.5"), (2, "NA", "2020-02-29", "nan")],
+                               "id int, name string, day string, x string")
+    csv_sink(df, f"{scratch}/t", order_by=["id"])
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("day", T.DateType()), T.StructField("x", T.DoubleType())])
+    back = csv_scan(spark, f"{scratch}/t", schema).orderBy("id").collect()
+    assert tuple(back[0]) == (1, ' a "q" ', __import__("datetime").date(2020, 1, 31), 1.5)
+    assert tuple(back[1])[1] is None and tuple(back[1])[3] is None
+    padded = spark.createDataFrame([(1, 2)], "` a ` int, `b\t` int")
+    assert trim_headers(padded).columns == ["a", "b"]
+    assert select_present(trim_headers(padded), ["b", "zzz", "a"]).columns == ["b", "a"]
+    assert df.select(parse_date("day")).first()[0] == __import__("datetime").date(2020, 1, 31)
