@@ -75,7 +75,7 @@ def metro_firm_formation_from(sources: dict[str, DataFrame], crosswalk: DataFram
     return grown.select("cbsa_code", "year", "firms", "industry_count", "top_industry_share", "firms_founded_yoy")
 
 
-def metro_price_quarterly(wide: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def metro_price_quarterly_from(wide: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Quarterly price level and growth per metro from its metro-type regions.
 
     A metro-type region carries its principal city's name, so the name's
@@ -106,7 +106,7 @@ def build_metro_panel_from(sources: dict[str, DataFrame], hpi: DataFrame, wide:
     """The metro-quarter panel in the layout the scoring jobs read."""
     index = metro_quarterly_index_from(hpi, crosswalk).select("cbsa_code", "year", "quarter", "fhfa_index",
                                                               "fhfa_yoy")
-    prices = metro_price_quarterly(wide, crosswalk)
+    prices = metro_price_quarterly_from(wide, crosswalk)
     quarters = index.join(prices, ["cbsa_code", "year", "quarter"], "full")
     firms = metro_firm_formation_from(sources, crosswalk).select(
         "cbsa_code", "year", "firms_founded_yoy", F.col("industry_count").cast("double").alias("industry_count_new"),
@@ -135,6 +135,13 @@ def metro_firm_formation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metro_firm_formation_from(read_sources(spark, data_dir), read_table(spark, data_dir, "metro_cities"))
 
 
+def metro_price_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly metro price level and its year-over-year growth, from metro-type regions."""
+    prices = metro_price_quarterly_from(read_table(spark, data_dir, "region_prices"),
+                                        read_table(spark, data_dir, "metro_cities"))
+    return prices.select("cbsa_code", "year", "quarter", "zillow_price_q", "zillow_yoy")
+
+
 def build_metro_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the metro-quarter panel from raw tables; written and returned."""
     out_dir = out_dir or default_output_dir(spark, "build_metro_panel")
