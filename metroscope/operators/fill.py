@@ -30,13 +30,16 @@ def forward_fill(df: DataFrame, keys: list[str], order_cols: list[str], value: s
     base = base.withColumn("_pos", position if position is not None else F.lit(0))
     known = F.when(F.col(value).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(value).alias("v")))
     within = Window.partitionBy("_gk", "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    base = base.withColumn("_local", F.last(known, ignorenulls=True).over(within))
+    filled_in_block = base.withColumn("_local", F.last(known, ignorenulls=True).over(within))
 
-    blocks = base.groupBy("_gk", "_b").agg(F.max_by("_local", F.struct(*order_cols)).alias("_last"))
+    # last known value of each block straight from its rows (max_by skips null orderings), so
+    # the window above is not evaluated a second time
+    ordering = F.when(F.col(value).isNotNull(), F.struct(*order_cols))
+    blocks = base.groupBy("_gk", "_b").agg(F.max_by(known, ordering).alias("_last"))
     before = Window.partitionBy("_gk").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_gk", "_b", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
 
-    joined = base.join(blocks, ["_gk", "_b"], "left")
+    joined = filled_in_block.join(blocks, ["_gk", "_b"], "left")
     carried = F.coalesce(F.col("_local"), F.col("_carry"))
     usable = carried.isNotNull()
     if limit is not None:
