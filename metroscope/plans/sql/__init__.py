@@ -11,6 +11,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def check_sql() -> dict[str, str]:
     """Query name -> SQL text, for every query that has a file here."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

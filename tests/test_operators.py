@@ -17,7 +17,7 @@ from metroscope.operators.stats import approx_quantiles, box_whiskers, exact_qua
 
 
 def _fill_brute(rows, limit=None):
-    """Reference fill on (key, t, value) rows in Python."""
+    """Brute-force fill of (key, t, value) rows in plain Python."""
     out = {}
     by_key = {}
     for k, t, v in rows:

@@ -4,11 +4,11 @@ import inspect
 
 import pytest
 
-from metroscope.plans.sql import reference_sql
+from metroscope.plans.sql import check_sql
 from tests.compare import assert_same
 from tests.queries import job
 
-SQL = reference_sql()
+SQL = check_sql()
 # Jobs that keep stored state take a store folder; give each run a fresh one.
 STATEFUL = {"incremental_panel_upsert", "incremental_price_refresh", "streaming_business_status",
             "streaming_hpi_latest", "streaming_company_intake"}
