@@ -58,6 +58,30 @@ def default_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/metroscope-output/{job}"
 
 
+# Scratch folders created by this process, so release_scratch removes only those.
+_CREATED: list[str] = []
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder in the shared storage for one run."""
-    return f"{shared_dir(spark)}/metroscope-scratch/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/metroscope-scratch/{purpose}-{uuid.uuid4().hex}"
+    _CREATED.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders this process created; returns how many existed.
+
+    Call it once the results that read them have been written or collected:
+    stored intermediates back lazily evaluated DataFrames until then.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _CREATED:
+        path = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed

@@ -148,3 +148,19 @@ def test_null_safe_join_and_stack(spark):
     stacked = stack_by_name([a, b])
     assert stacked.columns == ["id", "founded", "other"]
     assert [r["founded"] for r in stacked.collect()] == ["1998", None, "1999.0"]
+
+
+def test_release_scratch_removes_only_own_folders(spark, scratch):
+    import os
+
+    from metroscope.session import release_scratch, shared_dir
+    from metroscope.sources.files import store
+    release_scratch(spark)
+    kept = spark.range(3)
+    kept.write.parquet(f"{scratch}/not-ours")
+    stored = store(spark.range(5), "probe")
+    assert stored.count() == 5
+    path = "/" + stored.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "").lstrip("/")
+    assert path.startswith(shared_dir(spark).replace("file:", ""))
+    assert release_scratch(spark) == 1
+    assert not os.path.exists(path) and os.path.exists(f"{scratch}/not-ours")
