@@ -84,12 +84,17 @@ def companies_with_housing_from(sources: dict[str, DataFrame], hpi: DataFrame, w
                                 mode: str = "latest") -> DataFrame:
     """Every stacked company with its city's housing rows at the chosen snapshot.
 
+    The combined housing table is stored once (the latest-date subquery and
+    the snapshot both read it), and so is the snapshot (its size check and
+    the join both read it).
+
     ``mode``: 'latest' (one table-wide latest date), 'per_city' (each city's
     own latest date) or 'clean_keys_first' (keys cleaned before the index and
     series are joined, then the table-wide latest date).
     """
     series = clean_price_series_from(name_filled_from(wide))
-    combined = combined_housing_from(hpi, series, clean_keys_first=(mode == "clean_keys_first"))
+    combined = store(combined_housing_from(hpi, series, clean_keys_first=(mode == "clean_keys_first")),
+                     "combined-housing")
     snapshot = store(latest_snapshot_from(combined, per_city=(mode == "per_city")), "housing-snapshot")
     companies = with_clean_keys(stack_companies(sources))
     return attach_housing(companies, snapshot)
@@ -209,7 +214,7 @@ def combined_housing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_housing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined housing rows at the single latest date, keys cleaned."""
-    return latest_snapshot_from(combined_housing(spark, data_dir))
+    return latest_snapshot_from(store(combined_housing(spark, data_dir), "combined-housing"))
 
 
 def latest_housing_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

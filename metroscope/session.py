@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,17 +40,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables and default outputs below it, so every
     executor can read them back after a failure. The setting is read from
-    the session; it is never invented here.
+    the session. Only a local-mode session without it gets a private
+    temporary folder; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and job outputs")
-    if spark.sparkContext.getCheckpointDir() is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for "
+                "checkpoints and job outputs")
+        # a single-machine session has no cluster to share with: use a private folder
+        path = tempfile.mkdtemp(prefix="metroscope-")
         spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
