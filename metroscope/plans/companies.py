@@ -119,6 +119,34 @@ def founded_validation_from(sources: dict[str, DataFrame]) -> DataFrame:
     return checks.where(F.col("present") & F.col("founded").isNull()).select("source", "source_id", "raw_founded")
 
 
+# Canonical company size bands, smallest first.
+SIZE_BANDS = ["1-10", "11-50", "51-200", "201-500", "501-1000", "1K-5K", "5K-10K", "10K+"]
+
+
+def size_band(col) -> F.Column:
+    """Canonical size band of a raw size label, or null when it names none.
+
+    White space is dropped and 'k' upper-cased ('1k-5k', '51 - 200');
+    '10001+' means more than ten thousand and 'self-employed' one person.
+    """
+    compact = F.upper(F.regexp_replace(F.col(col), r"(?U)\s+", ""))
+    # the bands hold no lower-case letters, so an upper-cased compact label equals its band
+    return (F.when(compact.isin(SIZE_BANDS), compact)
+            .when(compact == "10001+", F.lit("10K+"))
+            .when(compact == "SELF-EMPLOYED", F.lit("1-10")))
+
+
+def company_size_normalization_from(sources: dict[str, DataFrame]) -> DataFrame:
+    """Per source and raw size label: its canonical band, row count and whether it changed."""
+    frames = [sources[name].select(F.lit(name).alias("source"), F.col("size").alias("raw_size"))
+              for name in ("companies_major", "company_directory", "company_housing")]
+    stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    labels = stacked.groupBy("source", "raw_size").agg(F.count("*").alias("rows"))
+    band = size_band("raw_size")
+    return labels.select("source", "raw_size", band.alias("size_band"), "rows",
+                         (band.isNotNull() & (band != F.col("raw_size"))).alias("recovered"))
+
+
 def current_business_status_from(feed: DataFrame) -> DataFrame:
     """One current row per business: its newest version, plus version count and first sighting."""
     latest = F.max_by(F.struct("business_name", "city", "state", "founded", "industry", "status", "updated_at"),
@@ -187,6 +215,13 @@ def current_business_status(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_table(current, f"{out_dir}/current_business_status")
 
 
+def company_size_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw company size labels mapped to canonical bands, with what each mapping recovers."""
+    sources = read_sources(spark, data_dir)
+    sources["company_housing"] = read_table(spark, data_dir, "company_housing")
+    return company_size_normalization_from(sources)
+
+
 def approx_companies_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct company names per city in the directory."""
     return approx_companies_per_city_from(read_table(spark, data_dir, "company_directory"))

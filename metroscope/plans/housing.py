@@ -127,6 +127,19 @@ def hpi_year_over_year_from(hpi: DataFrame) -> DataFrame:
     return yoy.select("city", "state", "date", "hpi_index", "hpi_yoy")
 
 
+def city_latest_housing_staleness_from(hpi: DataFrame) -> DataFrame:
+    """Per cleaned city: its latest index date and how many quarters it trails the newest date.
+
+    Cities that trail match no company in the table-wide latest snapshot.
+    """
+    daily = city_daily_index(hpi)
+    latest = daily.groupBy("city", "state").agg(F.max("date").alias("latest_date"))
+    newest = latest.agg(F.max("latest_date")).scalar()
+    lag = (quarter_index(F.year(newest), F.quarter(newest))
+           - quarter_index(F.year("latest_date"), F.quarter("latest_date")))
+    return latest.select("city", "state", "latest_date", lag.cast("int").alias("quarters_behind"))
+
+
 def crosswalk_keys(crosswalk: DataFrame) -> DataFrame:
     """Distinct cleaned (city, state, cbsa_code) rows of the city-to-metro table."""
     return crosswalk.select(clean_city("city").alias("city"), clean_state("state").alias("state"),
@@ -252,6 +265,11 @@ def city_housing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_housing_summary_from(_hpi(spark, data_dir))
 
 
+def city_latest_housing_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters each city's index trails the newest index date."""
+    return city_latest_housing_staleness_from(_hpi(spark, data_dir))
+
+
 def hpi_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly year-over-year index change per city."""
     return hpi_year_over_year_from(_hpi(spark, data_dir))
