@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from metroscope import __version__
 from metroscope.functions.places import strip_text
 from metroscope.operators.fill import forward_fill
 from metroscope.operators.reshape import melt_months
@@ -34,9 +35,12 @@ PANEL_KEY = ["cbsa_code", "yq"]
 
 
 def store_for(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Default store folder of a job, separate for every input folder."""
+    """Default store folder of a job, separate for every input folder and library version.
+
+    A new version never resumes state written by an older one.
+    """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{default_output_dir(spark, job)}/{tag}"
+    return f"{default_output_dir(spark, job)}/v{__version__}/{tag}"
 
 
 def applied_deliveries(spark: SparkSession, store: str) -> set[str]:

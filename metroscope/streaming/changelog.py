@@ -33,10 +33,9 @@ def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.schema(schema).parquet(path).inputFiles()
     target = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("/")[-1]) and \
-            files[0].rstrip("/").endswith(target.lstrip("/").split("://")[-1]):
+    files = spark.read.schema(schema).parquet(target).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1].lstrip("/")):
         parent, name = target.rsplit("/", 1)
         return reader.option("pathGlobFilter", name), parent
     return reader, target
