@@ -22,7 +22,7 @@ from metroscope.functions.places import clean_city, clean_state, split_place
 from metroscope.operators.joins import broadcast_if_small
 from metroscope.operators.series import change_vs_lag
 from metroscope.plans.companies import read_sources, stack_companies, with_clean_keys
-from metroscope.plans.housing import crosswalk_keys, metro_quarterly_index_from
+from metroscope.plans.housing import metro_quarterly_index_from
 from metroscope.plans.prices import quarterly_price_levels_from
 from metroscope.plans.scoring import METRICS, rank_by_correlation_from, rank_desc, SCALED, scorecard_from
 from metroscope.session import default_output_dir
@@ -34,14 +34,15 @@ CROSSWALK_BROADCAST_ROWS = 1_000_000
 
 
 def company_metros(sources: dict[str, DataFrame], crosswalk: DataFrame) -> DataFrame:
-    """Stacked company rows with each metro their cleaned city and state map to.
+    """Stacked company rows with the metro of every crosswalk row their key matches.
 
     A company row joins every crosswalk row with the same cleaned key;
     unmatched rows drop out. The crosswalk is broadcast after a size check,
     so the hot city on the company side never concentrates in one task.
     """
     companies = with_clean_keys(stack_companies(sources)).select("city", "state", "founded", "industry")
-    cities = broadcast_if_small(crosswalk_keys(crosswalk), CROSSWALK_BROADCAST_ROWS)
+    rows = crosswalk.select(clean_city("city").alias("city"), clean_state("state").alias("state"), "cbsa_code")
+    cities = broadcast_if_small(rows, CROSSWALK_BROADCAST_ROWS)
     return companies.join(cities, ["city", "state"])
 
 
