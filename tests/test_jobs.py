@@ -180,3 +180,43 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == again
+
+
+def test_assembled_panel_agrees_with_its_parts(spark, data_root, scratch):
+    from metroscope.plans import panel
+    from metroscope.sources.tables import TABLE_SCHEMAS
+    folder = f"{data_root}/sf0.01"
+    built = panel.build_metro_panel(spark, folder, out_dir=f"{scratch}/p")
+    assert built.columns == [f.name for f in TABLE_SCHEMAS["metro_quarterly"].fields]
+    assert built.where(~F.col("yq").rlike(r"^[0-9]{4}Q[1-4]$")).count() == 0
+    assert built.groupBy("cbsa_code", "yq").count().where("count > 1").count() == 0
+    index = {(r["cbsa_code"], r["year"], r["quarter"]): r["fhfa_index"]
+             for r in housing.metro_quarterly_index(spark, folder).collect()}
+    for r in built.where(F.col("fhfa_index").isNotNull()).collect():
+        assert index[(r["cbsa_code"], r["year"], int(r["yq"][-1]))] == pytest.approx(r["fhfa_index"])
+    firms = {(r["cbsa_code"], r["year"]): r["industry_count"] for r in panel.metro_firm_formation(spark, folder).collect()}
+    for r in built.where(F.col("industry_count_new").isNotNull()).collect():
+        assert firms[(r["cbsa_code"], r["year"])] == r["industry_count_new"]
+
+
+def test_raw_to_rankings_outputs_agree(spark, data_root, scratch):
+    from metroscope.plans import panel
+    folder = f"{data_root}/sf0.01"
+    card = panel.raw_to_rankings(spark, folder, out_dir=f"{scratch}/r")
+    metros = {r["metro_name"] for r in card.collect()}
+    by_score = spark.read.parquet(f"{scratch}/r/metro_rank_by_score")
+    by_corr = spark.read.parquet(f"{scratch}/r/metro_rank_by_correlation")
+    assert {r["metro_name"] for r in by_score.collect()} == metros == {r["metro_name"] for r in by_corr.collect()}
+    assert sorted(r["rank"] for r in by_score.collect()) == list(range(1, len(metros) + 1))
+
+
+def test_company_housing_report_writes_every_table(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    merged = summaries.company_housing_report(spark, folder, out_dir=f"{scratch}/rep")
+    direct = housing.companies_with_latest_housing(spark, folder, out_dir=f"{scratch}/m")
+    assert merged.count() == direct.count()
+    for table in ["founding_curve", "growth_segments", "size_cost_counts", "size_cost_shares",
+                  "region_box_stats", "region_outliers"]:
+        assert spark.read.parquet(f"{scratch}/rep/{table}").count() >= 0
+    boxes = spark.read.parquet(f"{scratch}/rep/region_box_stats").orderBy("position").collect()
+    assert [r["median"] for r in boxes] == sorted((r["median"] for r in boxes), reverse=True)
