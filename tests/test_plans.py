@@ -42,7 +42,9 @@ def test_wide_price_scan_prunes_and_stays_columnar(spark, data_root):
     before = spark.conf.get("spark.sql.codegen.maxFields")
     spark.conf.set("spark.sql.codegen.maxFields", RECOMMENDED_CONF["spark.sql.codegen.maxFields"])
     try:
-        plan = _plan(prices.quarterly_price_levels(spark, f"{data_root}/sf0.001"))
+        df = prices.quarterly_price_levels(spark, f"{data_root}/sf0.001")
+        df.write.format("noop").mode("overwrite").save()  # adaptive plans show their final form once run
+        plan = _plan(df)
     finally:
         spark.conf.set("spark.sql.codegen.maxFields", before)
     assert "ColumnarToRow" in plan
