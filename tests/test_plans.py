@@ -43,7 +43,7 @@ def test_wide_price_scan_prunes_and_stays_columnar(spark, data_root):
     spark.conf.set("spark.sql.codegen.maxFields", RECOMMENDED_CONF["spark.sql.codegen.maxFields"])
     try:
         df = prices.quarterly_price_levels(spark, f"{data_root}/sf0.001")
-        df.write.format("noop").mode("overwrite").save()  # adaptive plans show their final form once run
+        df.collect()  # an adaptive plan shows its final form once its own execution has run
         plan = _plan(df)
     finally:
         spark.conf.set("spark.sql.codegen.maxFields", before)
