@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metroscope.functions.numbers import finite, is_missing_text, parse_number
 from metroscope.functions.places import clean_city, clean_state, name_key, strip_text
-from metroscope.operators.joins import broadcast_if_small, stack_by_name
+from metroscope.operators.joins import stack_by_name
 from metroscope.session import default_output_dir
 from metroscope.sources.files import write_table
 from metroscope.sources.tables import read_table
@@ -57,13 +57,8 @@ def company_master_from(sources: dict[str, DataFrame]) -> DataFrame:
     return with_clean_keys(stack_companies(sources, with_source=True))
 
 
-def founded_year(col) -> F.Column:
-    """Founding year as a double from dirty text; missing or malformed is null."""
-    return parse_number(col)
-
-
 def companies_per_founding_year_from(sources: dict[str, DataFrame]) -> DataFrame:
-    stacked = stack_companies(sources).select(founded_year("founded").alias("founded"))
+    stacked = stack_companies(sources).select(parse_number("founded").alias("founded"))
     return stacked.where(F.col("founded").isNotNull()).groupBy("founded").agg(F.count("*").alias("companies"))
 
 

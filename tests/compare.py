@@ -6,7 +6,6 @@ import datetime
 import math
 
 import duckdb
-import pandas as pd
 
 TABLES = ["state_regions", "metro_cities", "region_prices", "house_price_index", "companies_major",
           "businesses_active", "company_directory", "company_housing", "metro_quarterly"]
