@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metroscope.functions.places import strip_text
 from metroscope.plans.incremental import store_for
 from metroscope.sources.tables import TABLE_SCHEMAS, table_path
-from metroscope.streaming.changelog import batch_writer, current_view, run_available, stream_reader
+from metroscope.streaming.changelog import batch_writer, compact, current_view, run_available, stream_reader
 
 COLUMNS = ["business_id", "business_name", "city", "state", "founded", "industry", "status", "updated_at",
            "versions", "first_seen"]
@@ -30,13 +30,14 @@ def business_status_stream(feed: DataFrame) -> DataFrame:
                       F.lower(strip_text("_v.status")).alias("status"), "_v.updated_at", "versions", "first_seen")
 
 
-def run_business_status(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None
-                        ) -> DataFrame:
+def run_business_status(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,
+                        compact_every: int = 20) -> DataFrame:
     """Process every feed file available under ``source`` and return the current table."""
     reader, folder = stream_reader(spark, source, TABLE_SCHEMAS["businesses_active"], max_files_per_trigger)
     stream = business_status_stream(reader.parquet(folder))
     run_available(stream.writeStream.outputMode("update").foreachBatch(batch_writer(store)),
                   f"{store}/_checkpoint")
+    compact(spark, store, ["business_id"], compact_every)
     return current_view(spark, store, ["business_id"]).select(*COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Change log written by streaming jobs, and the current view over it."""
+"""Change log written by streaming jobs, the current view over it, and its compaction."""
 
 from __future__ import annotations
 
@@ -16,12 +16,52 @@ def batch_writer(store: str):
     return write
 
 
+def _latest_compaction(spark: SparkSession, store: str) -> int | None:
+    """Highest batch id covered by a committed compacted snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{store}/compacted")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    newest = Window.partitionBy(*key).orderBy(F.col("_batch").desc())
+    return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
+
+
 def current_view(spark: SparkSession, store: str, key: list[str]) -> DataFrame:
-    """Each key's newest row across the change log."""
+    """Each key's newest row: the latest compacted snapshot plus the batches after it.
+
+    The batch folders are partitions, so batches already compacted are
+    pruned at listing time and never read.
+    """
+    upto = _latest_compaction(spark, store)
     changes = spark.read.parquet(f"{store}/changes")
-    newest = Window.partitionBy(*key).orderBy(F.col("_batch").desc())
-    return (changes.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-            .drop("_r", "_batch", "batch"))
+    if upto is None:
+        return _newest(changes.drop("batch"), key).drop("_batch")
+    recent = changes.where(F.col("batch") > upto).drop("batch")
+    base = spark.read.parquet(f"{store}/compacted/upto={upto}")
+    return _newest(base.unionByName(recent), key).drop("_batch")
+
+
+def compact(spark: SparkSession, store: str, key: list[str], every: int = 20) -> bool:
+    """Write the current view as a snapshot once ``every`` batches have piled up since the last one."""
+    changes = spark.read.parquet(f"{store}/changes")
+    upto = _latest_compaction(spark, store)
+    newer = changes if upto is None else changes.where(F.col("batch") > upto)
+    top = newer.agg(F.max("batch"), F.countDistinct("batch")).first()  # one row
+    if top[0] is None or top[1] < every:
+        return False
+    rows = newer.drop("batch")
+    if upto is not None:
+        rows = spark.read.parquet(f"{store}/compacted/upto={upto}").unionByName(rows)
+    _newest(rows, key).write.mode("overwrite").parquet(f"{store}/compacted/upto={top[0]}")
+    return True
 
 
 def stream_reader(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):

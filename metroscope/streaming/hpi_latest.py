@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from metroscope.functions.places import clean_city, clean_state
 from metroscope.plans.incremental import store_for
 from metroscope.sources.tables import TABLE_SCHEMAS, table_path
-from metroscope.streaming.changelog import batch_writer, current_view, run_available, stream_reader
+from metroscope.streaming.changelog import batch_writer, compact, current_view, run_available, stream_reader
 
 OUTPUT_SCHEMA = "city string, state string, latest_date date, hpi_index double, rows_seen long"
 STATE_SCHEMA = ("latest_date date, rows_seen long, raw_cities array<string>, raw_states array<string>, "
@@ -54,13 +54,14 @@ def hpi_latest_stream(rows: DataFrame) -> DataFrame:
         _merge, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def run_hpi_latest(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
+def run_hpi_latest(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,
+                   compact_every: int = 20) -> DataFrame:
     """Process every index file available under ``source``; return the latest-value table."""
     reader, folder = stream_reader(spark, source, TABLE_SCHEMAS["house_price_index"], max_files_per_trigger)
     stream = hpi_latest_stream(reader.parquet(folder))
     run_available(stream.writeStream.outputMode("update").foreachBatch(batch_writer(store)),
                   f"{store}/_checkpoint")
+    compact(spark, store, ["city", "state"], compact_every)
     return current_view(spark, store, ["city", "state"])
 
 

@@ -79,6 +79,13 @@ def test_business_status_stream_restarts(spark, scratch):
     assert {r["business_id"]: r["status"] for r in got.collect()} == {1: "active", 2: "active", 3: "inactive"}
     rerun = business_status.run_business_status(spark, source, store)
     assert _rows(rerun, ["business_id"]) == _rows(want, ["business_id"])
+    # compacting the change log leaves the current table as it was
+    compacted = business_status.run_business_status(spark, source, store, compact_every=1)
+    assert _rows(compacted, ["business_id"]) == _rows(want, ["business_id"])
+    _feed_files(spark, source, batches + [[row(3, "active", 9)]], schema, start=3)
+    later = {r["business_id"]: (r["status"], r["versions"])
+             for r in business_status.run_business_status(spark, source, store).collect()}
+    assert later[3] == ("active", 2) and later[1] == ("active", 2)
 
 
 def test_hpi_latest_stream_keeps_latest_date(spark, scratch):
