@@ -9,18 +9,26 @@ from metroscope.sources.tables import month_columns
 
 
 def melt_months(wide: DataFrame, id_cols: list[str], value_name: str = "price",
-                date_name: str = "date") -> DataFrame:
+                date_name: str = "date", labels: dict[str, str] | None = None,
+                label_name: str = "label") -> DataFrame:
     """One row per id row and month column, missing values kept; NaN becomes null.
 
     The month is parsed from each column name (p_YYYY_MM_DD) once, on the
     driver, and written as a date literal into one ``stack`` generator, so
     rows never re-parse it and the plan is built from a single expression
-    however many months the table holds.
+    however many months the table holds. With ``labels`` (month column to
+    text), each row also carries its column's label, such as the release
+    that delivered the month.
     """
     months = month_columns(wide.columns)
-    pairs = ", ".join(f"DATE'{day}', CAST(`{col}` AS DOUBLE)" for col, day in months)
     quoted = [f"`{c}`" for c in id_cols]
-    long = wide.selectExpr(*quoted, f"stack({len(months)}, {pairs}) AS (`{date_name}`, `{value_name}`)")
+    if labels is None:
+        pairs = ", ".join(f"DATE'{day}', CAST(`{col}` AS DOUBLE)" for col, day in months)
+        out = f"(`{date_name}`, `{value_name}`)"
+    else:
+        pairs = ", ".join(f"DATE'{day}', CAST(`{col}` AS DOUBLE), '{labels[col]}'" for col, day in months)
+        out = f"(`{date_name}`, `{value_name}`, `{label_name}`)"
+    long = wide.selectExpr(*quoted, f"stack({len(months)}, {pairs}) AS {out}")
     return long.withColumn(value_name, F.nanvl(F.col(value_name), F.lit(None).cast("double")))
 
 

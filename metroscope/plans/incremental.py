@@ -3,11 +3,11 @@
 A stored table lives in one folder:
 
 * ``parts/delivery=<id>/`` holds the rows a delivery upserted;
-* ``applied/`` is a small log with one row per applied delivery (and, for
-  prices, per applied month).
+* ``applied/`` is the log: one small marker file per applied delivery,
+  named by its order and id and listing the months it applied (for prices).
 
 A delivery's rows are written first (overwriting its own partition, so a
-half-written attempt is simply redone), then logged. A rerun or a resume
+half-written attempt is simply redone), then its marker is written. A rerun or a resume
 after a stop reads the log and skips what is already applied, so nothing is
 applied twice. The current table resolves each key to its row from the
 latest delivery.
@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from metroscope import __version__
 from metroscope.functions.places import strip_text
@@ -43,38 +43,90 @@ def store_for(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{default_output_dir(spark, job)}/v{__version__}/{tag}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def applied_log(spark: SparkSession, store: str) -> list[tuple[int, str]]:
+    """(order, id) of every applied delivery, in order, read from the marker names."""
+    fs, root = _fs(spark, f"{store}/applied")
+    if not fs.exists(root):
+        return []
+    entries = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.endswith(".done"):
+            seq, delivery = name[:-len(".done")].split("-", 1)
+            entries.append((int(seq), delivery))
+    return sorted(entries)
+
+
 def applied_deliveries(spark: SparkSession, store: str) -> set[str]:
     """Ids of the deliveries already applied to a store (a short list)."""
-    try:
-        log_rows = spark.read.parquet(f"{store}/applied").select("delivery").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r["delivery"] for r in log_rows}
+    return {delivery for _, delivery in applied_log(spark, store)}
+
+
+def applied_months(spark: SparkSession, store: str) -> list[str]:
+    """Months recorded by the applied price releases, in order."""
+    months = []
+    for seq, delivery in applied_log(spark, store):
+        fs, path = _fs(spark, f"{store}/applied/{seq:06d}-{delivery}.done")
+        stream = fs.open(path)
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        months += [m for m in text.splitlines() if m]
+    return months
 
 
 def _record(spark: SparkSession, store: str, delivery: str, seq: int, months: list[str] | None = None) -> None:
-    rows = [(delivery, seq, m) for m in (months or [None])]
-    spark.createDataFrame(rows, "delivery string, seq int, month string").write.mode("append").parquet(
-        f"{store}/applied")
+    """Write the delivery's marker; it only appears once its rows are committed."""
+    fs, path = _fs(spark, f"{store}/applied/{seq:06d}-{delivery}.done")
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray("\n".join(months or []).encode()))
+    finally:
+        out.close()
 
 
-def upsert_delivery(spark: SparkSession, store: str, delivery: str, seq: int, rows: DataFrame,
-                    key: list[str], months: list[str] | None = None, applied: set[str] | None = None) -> bool:
-    """Apply one delivery to a store unless it is already logged; True if applied."""
-    if delivery in (applied if applied is not None else applied_deliveries(spark, store)):
-        log.info("delivery %s already applied; skipped", delivery)
-        return False
-    once = rows.dropDuplicates(key).withColumn("_seq", F.lit(seq))
-    once.write.mode("overwrite").parquet(f"{store}/parts/delivery={delivery}")
-    _record(spark, store, delivery, seq, months)
-    return True
+def _write_parts(batch: DataFrame, store: str) -> None:
+    """Write rows into their delivery partitions, replacing only those partitions."""
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery")
+     .parquet(f"{store}/parts"))
+
+
+def upsert_deliveries(spark: SparkSession, store: str, rows: DataFrame, order: list[str],
+                      key: list[str]) -> list[str]:
+    """Apply the deliveries in ``rows`` (tagged by a ``delivery`` column) that the log lacks.
+
+    ``order`` lists every delivery id in delivery order. Pending deliveries
+    are written together, one partition each, in a single job; then their
+    markers are written in order. After a stop between the two, the rerun
+    rewrites the same partitions. Returns the ids applied.
+    """
+    applied = applied_log(spark, store)
+    done = {d for _, d in applied}
+    pending = [(seq, d) for seq, d in enumerate(order) if d not in done]
+    if not pending:
+        return []
+    if applied and max(seq for seq, _ in applied) > pending[0][0]:
+        raise ValueError("deliveries must be applied in order")
+    seq_of = F.create_map(*[x for seq, d in pending for x in (F.lit(d), F.lit(seq))])
+    batch = rows.where(F.col("delivery").isin([d for _, d in pending])).withColumn(
+        "_seq", F.element_at(seq_of, F.col("delivery")))
+    _write_parts(batch.dropDuplicates(["delivery", *key]), store)
+    for seq, d in pending:
+        _record(spark, store, d, seq)
+    return [d for _, d in pending]
 
 
 def current_rows(spark: SparkSession, store: str, key: list[str]) -> DataFrame:
     """Each key's row from the latest applied delivery."""
-    parts = spark.read.parquet(f"{store}/parts")
-    applied = spark.read.parquet(f"{store}/applied").select("delivery").distinct()
-    parts = parts.join(F.broadcast(applied), "delivery", "left_semi")
+    applied = sorted(applied_deliveries(spark, store))
+    parts = spark.read.parquet(f"{store}/parts").where(F.col("delivery").cast("string").isin(applied))
     latest = Window.partitionBy(*key).orderBy(F.col("_seq").desc())
     return (parts.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
             .drop("_r", "_seq", "delivery"))
@@ -83,10 +135,9 @@ def current_rows(spark: SparkSession, store: str, key: list[str]) -> DataFrame:
 # ---- panel deliveries --------------------------------------------------------
 
 def apply_panel_deliveries(spark: SparkSession, deliveries: list[tuple[str, DataFrame]], store: str) -> DataFrame:
-    """Merge panel deliveries (in order) into the stored metro-quarter table."""
-    applied = applied_deliveries(spark, store)
-    for seq, (delivery, rows) in enumerate(deliveries):
-        upsert_delivery(spark, store, delivery, seq, rows, PANEL_KEY, applied=applied)
+    """Merge panel deliveries, given as (id, rows) in delivery order, into the stored table."""
+    tagged = reduce(DataFrame.unionByName, [rows.withColumn("delivery", F.lit(d)) for d, rows in deliveries])
+    upsert_deliveries(spark, store, tagged, [d for d, _ in deliveries], PANEL_KEY)
     return current_rows(spark, store, PANEL_KEY)
 
 
@@ -99,57 +150,83 @@ def incremental_panel_upsert(spark: SparkSession, data_dir: str, store: str | No
     store = store or store_for(spark, "incremental_panel_upsert", data_dir)
     panel = read_table(spark, data_dir, "metro_quarterly")
     years = sorted(r["year"] for r in panel.select("year").distinct().collect())  # one value per year
-    deliveries = [(str(y), panel.where(F.col("year") == y)) for y in years]
-    return apply_panel_deliveries(spark, deliveries, store).select(*panel.columns)
+    tagged = panel.withColumn("delivery", F.col("year").cast("string"))
+    upsert_deliveries(spark, store, tagged, [str(y) for y in years], PANEL_KEY)
+    return current_rows(spark, store, PANEL_KEY).select(*panel.columns)
 
 
 # ---- monthly price releases --------------------------------------------------
 
-def apply_price_release(spark: SparkSession, store: str, release: str, seq: int, wide_release: DataFrame,
-                        applied: set[str] | None = None, previous_release: str | None = None) -> bool:
-    """Fill one release of month columns, continuing each name's last known price.
+def _last_per_name(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("RegionName").agg(
+        F.max_by(F.struct("date", "RegionID", "price"), F.struct("date", "RegionID")).alias("_l")).select(
+        "RegionName", "_l.date", "_l.RegionID", "_l.price")
+
 
-    The carry table (one row per region name: the last filled price in
-    date, RegionID order) is stored per release, so a release reads only the
-    previous carry, never the whole stored history.
+def apply_price_releases(spark: SparkSession, store: str, releases: list[tuple[str, list[str]]],
+                         wide: DataFrame) -> list[str]:
+    """Fill the pending releases of month columns, continuing each name's last known price.
+
+    ``releases`` lists (id, month columns) in delivery order; the ones the log
+    does not hold yet are applied together in one pass. Returns their ids.
     """
-    if release in (applied if applied is not None else applied_deliveries(spark, store)):
-        log.info("price release %s already applied; skipped", release)
+    done = {d for _, d in applied_log(spark, store)}
+    pending = [(seq, rid, cols) for seq, (rid, cols) in enumerate(releases) if rid not in done]
+    return _apply_pending_prices(spark, store, pending, wide)
+
+
+def apply_price_release(spark: SparkSession, store: str, release: str, seq: int, wide_release: DataFrame) -> bool:
+    """Apply one release (``seq`` is its place in delivery order) unless already applied."""
+    if release in applied_deliveries(spark, store):
         return False
-    months = [day for _, day in month_columns(wide_release.columns)]
-    long = melt_months(wide_release, PRICE_ID_COLUMNS)
+    cols = [col for col, _ in month_columns(wide_release.columns)]
+    return bool(_apply_pending_prices(spark, store, [(seq, release, cols)], wide_release))
+
+
+def _apply_pending_prices(spark: SparkSession, store: str, pending: list[tuple[int, str, list[str]]],
+                          wide: DataFrame) -> list[str]:
+    """Fill pending releases in one pass from the carry table of the last applied release.
+
+    The carry table (one row per region name: its last filled price in
+    date, RegionID order) is all a refresh reads of the stored history. Each
+    release's rows go to its own partition; the carry table of the newest
+    release is written, then the markers in order.
+    """
+    if not pending:
+        log.info("every price release already applied")
+        return []
+    applied = applied_log(spark, store)
+    if applied and max(seq for seq, _ in applied) > pending[0][0]:
+        raise ValueError("price releases must be applied in order")
+    labels = {col: rid for _, rid, cols in pending for col in cols}
+    long = melt_months(wide.select(*PRICE_ID_COLUMNS, *labels), PRICE_ID_COLUMNS, labels=labels,
+                       label_name="delivery")
     long = long.withColumn("RegionName", strip_text("RegionName")).withColumn("StateName", strip_text("StateName"))
-    filled = forward_fill(long, ["RegionName"], ["date", "RegionID"], "price", bucket=F.month("date"))
-    previous = (spark.read.parquet(f"{store}/carry/delivery={previous_release}") if previous_release
-                else _previous_carry(spark, store))
+    filled = forward_fill(long, ["RegionName"], ["date", "RegionID"], "price",
+                          bucket=F.year("date") * 100 + F.month("date"))
+    previous = _previous_carry(spark, store)
     if previous is not None:
         carry = previous.select("RegionName", F.col("price").alias("_carry"))
         filled = filled.join(carry, "RegionName", "left").withColumn(
             "price", F.coalesce(F.col("price"), F.col("_carry"))).drop("_carry")
-    rows = filled.select(*PRICE_ID_COLUMNS, "date", "price").withColumn("_seq", F.lit(seq))
-    part = f"{store}/parts/delivery={release}"
-    rows.where(F.col("price").isNotNull()).write.mode("overwrite").parquet(part)
-    last = spark.read.parquet(part).groupBy("RegionName").agg(
-        F.max_by(F.struct("date", "RegionID", "price"), F.struct("date", "RegionID")).alias("_l")).select(
-        "RegionName", "_l.date", "_l.RegionID", "_l.price")
+    rows = filled.where(F.col("price").isNotNull()).select(*PRICE_ID_COLUMNS, "date", "price", "delivery")
+    _write_parts(rows, store)
+    ids = [rid for _, rid, _ in pending]
+    written = spark.read.parquet(f"{store}/parts").where(F.col("delivery").cast("string").isin(ids))
+    last = _last_per_name(written.select(*PRICE_ID_COLUMNS, "date", "price"))
     if previous is not None:
-        last = previous.unionByName(last).groupBy("RegionName").agg(
-            F.max_by(F.struct("date", "RegionID", "price"), F.struct("date", "RegionID")).alias("_l")).select(
-            "RegionName", "_l.date", "_l.RegionID", "_l.price")
-    last.write.mode("overwrite").parquet(f"{store}/carry/delivery={release}")
-    _record(spark, store, release, seq, months)
-    return True
+        last = _last_per_name(previous.unionByName(last))
+    last.write.mode("overwrite").parquet(f"{store}/carry/delivery={ids[-1]}")
+    for seq, rid, cols in pending:
+        _record(spark, store, rid, seq, [day for _, day in month_columns(list(cols))])
+    return ids
 
 
 def _previous_carry(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        applied = spark.read.parquet(f"{store}/applied").groupBy("delivery").agg(F.max("seq").alias("seq"))
-    except AnalysisException:
-        return None
-    latest = applied.orderBy(F.col("seq").desc()).limit(1).collect()  # the newest applied release id
-    if not latest:
+    log_entries = applied_log(spark, store)
+    if not log_entries:
         return None
-    return spark.read.parquet(f"{store}/carry/delivery={latest[0]['delivery']}")
+    return spark.read.parquet(f"{store}/carry/delivery={log_entries[-1][1]}")
 
 
 def incremental_price_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -164,12 +241,7 @@ def incremental_price_refresh(spark: SparkSession, data_dir: str, store: str | N
     by_year: dict[str, list[str]] = {}
     for col, day in month_columns(wide.columns):
         by_year.setdefault(day[:4], []).append(col)
-    applied = applied_deliveries(spark, store)
-    previous = None
-    for seq, year in enumerate(sorted(by_year)):
-        apply_price_release(spark, store, year, seq, wide.select(*PRICE_ID_COLUMNS, *by_year[year]), applied,
-                            previous)
-        previous = year
-    parts = spark.read.parquet(f"{store}/parts")
-    applied = spark.read.parquet(f"{store}/applied").select("delivery").distinct()
-    return parts.join(F.broadcast(applied), "delivery", "left_semi").select(*PRICE_ID_COLUMNS, "date", "price")
+    apply_price_releases(spark, store, [(year, by_year[year]) for year in sorted(by_year)], wide)
+    applied = sorted(applied_deliveries(spark, store))
+    parts = spark.read.parquet(f"{store}/parts").where(F.col("delivery").cast("string").isin(applied))
+    return parts.select(*PRICE_ID_COLUMNS, "date", "price")

@@ -119,3 +119,13 @@ def test_company_intake_stream_drops_repeats(spark, scratch):
     got = company_intake.run_company_intake(spark, source, store, max_files_per_trigger=1)
     assert sorted(r["record_id"] for r in got.collect()) == [1, 2, 3, 4]
     assert [r["founded"] for r in got.where("record_id = 2").collect()] == [None]
+
+
+def test_price_release_log_records_months(spark, scratch):
+    months = [f"p_2020_{m:02d}_28" for m in range(1, 13)] + [f"p_2021_{m:02d}_28" for m in range(1, 4)]
+    folder = write_tables(spark, scratch, region_prices=([(1, 1, "A, TX", "city", "TX", *([1.0] * 15))], months))
+    store = f"{scratch}/store"
+    incremental.incremental_price_refresh(spark, folder, store=store)
+    assert [d for _, d in incremental.applied_log(spark, store)] == ["2020", "2021"]
+    recorded = incremental.applied_months(spark, store)
+    assert recorded == [f"2020-{m:02d}-28" for m in range(1, 13)] + [f"2021-{m:02d}-28" for m in range(1, 4)]
