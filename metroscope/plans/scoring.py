@@ -124,20 +124,26 @@ def rank_by_score_from(panel: DataFrame, min_year: int = 2010, weights=EQUAL_WEI
         "rank", "metro_name", "composite_score", *SCALED)
 
 
+def scored_with_corr_from(panel: DataFrame, min_year: int = 2010, weights=EQUAL_WEIGHTS,
+                          min_pairs: int = 8) -> DataFrame:
+    """Metros with a score, joined one-to-one with their firm/house-price correlation."""
+    scored = scored_metros_from(panel, min_year, weights).where(F.col("composite_score").isNotNull())
+    corr = firm_housing_corr_from(panel, min_year, min_pairs).select("cbsa_code", "firm_housing_corr")
+    return scored.join(corr, "cbsa_code", "left")
+
+
 def scorecard_from(panel: DataFrame, min_year: int = 2010, weights=EQUAL_WEIGHTS,
                    min_pairs: int = 8) -> DataFrame:
     """Scored metros with their correlation and a tie-aware correlation rank."""
-    scored = scored_metros_from(panel, min_year, weights).where(F.col("composite_score").isNotNull())
-    corr = firm_housing_corr_from(panel, min_year, min_pairs).select("cbsa_code", "firm_housing_corr")
-    with_corr = scored.join(corr, "cbsa_code", "left")
+    with_corr = scored_with_corr_from(panel, min_year, weights, min_pairs)
     ranked = competition_rank(with_corr, "firm_housing_corr", "corr_rank")
     return ranked.select("cbsa_code", *METRICS, "metro_name", *COMPONENTS, *SCALED,
                          "composite_score", "firm_housing_corr", "corr_rank")
 
 
-def rank_by_correlation_from(scorecard: DataFrame) -> DataFrame:
+def rank_by_correlation_from(scored: DataFrame) -> DataFrame:
     """Scored metros numbered by correlation, descending, nulls last."""
-    return rank_desc(scorecard, "firm_housing_corr").select(
+    return rank_desc(scored, "firm_housing_corr").select(
         "rank", "metro_name", "firm_housing_corr", "industry_diversity_n", "composite_score")
 
 
@@ -191,8 +197,7 @@ def metro_rank_by_correlation(spark: SparkSession, data_dir: str, min_year: int
                               out_dir: str | None = None) -> DataFrame:
     """Scored metros ranked by firm/house-price correlation; written and returned."""
     out_dir = out_dir or default_output_dir(spark, "metro_rank_by_correlation")
-    card = scorecard_from(_panel(spark, data_dir), min_year, weights, min_pairs)
-    ranking = rank_by_correlation_from(card)
+    ranking = rank_by_correlation_from(scored_with_corr_from(_panel(spark, data_dir), min_year, weights, min_pairs))
     return write_table(ranking, f"{out_dir}/metro_rank_by_correlation", order_by=["rank"])
 
 
