@@ -84,28 +84,41 @@ def _position_by_median(stats: DataFrame) -> DataFrame:
     return sequential_rank(stats, [F.col("median").desc(), F.col("region").asc()], "position")
 
 
-def region_box_stats_from(company_housing: DataFrame, state_regions: DataFrame) -> DataFrame:
-    """Exact quartiles, whiskers and position by median per census region."""
+def region_box_figures(company_housing: DataFrame, state_regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(counts per region and index value, exact quartiles and whiskers per region).
+
+    The counts are stored once: the quantiles, the whiskers and the
+    outliers all read them.
+    """
     counts = store(value_counts(regional_index(company_housing, state_regions), ["region"], "hpi_index"),
                    "region-index-counts")
     stats = box_whiskers(counts, exact_quantiles(counts, ["region"], "hpi_index", QUARTILES), ["region"],
                          "hpi_index")
+    return counts, stats
+
+
+def box_stats_table(stats: DataFrame) -> DataFrame:
     return _position_by_median(stats).select("position", "region", "n", "q1", "median", "q3", "whisker_lo",
                                              "whisker_hi")
 
 
-def region_outliers_from(company_housing: DataFrame, state_regions: DataFrame) -> DataFrame:
-    """Distinct index values beyond each region's whiskers, with their row counts."""
-    counts = store(value_counts(regional_index(company_housing, state_regions), ["region"], "hpi_index"),
-                   "region-index-counts")
-    stats = box_whiskers(counts, exact_quantiles(counts, ["region"], "hpi_index", QUARTILES), ["region"],
-                         "hpi_index")
+def outliers_table(counts: DataFrame, stats: DataFrame) -> DataFrame:
     fences = F.broadcast(stats.select("region", "whisker_lo", "whisker_hi"))
     beyond = counts.join(fences, "region").where(
         (F.col("hpi_index") < F.col("whisker_lo")) | (F.col("hpi_index") > F.col("whisker_hi")))
     return beyond.select("region", "hpi_index", F.col("_c").alias("n"))
 
 
+def region_box_stats_from(company_housing: DataFrame, state_regions: DataFrame) -> DataFrame:
+    """Exact quartiles, whiskers and position by median per census region."""
+    return box_stats_table(region_box_figures(company_housing, state_regions)[1])
+
+
+def region_outliers_from(company_housing: DataFrame, state_regions: DataFrame) -> DataFrame:
+    """Distinct index values beyond each region's whiskers, with their row counts."""
+    return outliers_table(*region_box_figures(company_housing, state_regions))
+
+
 def region_median_index_from(company_housing: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Exact median index per region, most expensive first."""
     counts = value_counts(regional_index(company_housing, state_regions), ["region"], "hpi_index")
@@ -198,6 +211,8 @@ def company_housing_report(spark: SparkSession, data_dir: str, out_dir: str | No
     write_table(growth_segments_from(ch), f"{out_dir}/growth_segments")
     write_table(size_cost_counts_from(ch), f"{out_dir}/size_cost_counts")
     write_table(size_cost_shares_from(ch), f"{out_dir}/size_cost_shares")
-    write_table(region_box_stats_from(ch, regions), f"{out_dir}/region_box_stats", order_by=["position"])
-    write_table(region_outliers_from(ch, regions), f"{out_dir}/region_outliers")
+    counts, stats = region_box_figures(ch, regions)
+    stats = store(stats, "region-box-stats")  # read by both tables below
+    write_table(box_stats_table(stats), f"{out_dir}/region_box_stats", order_by=["position"])
+    write_table(outliers_table(counts, stats), f"{out_dir}/region_outliers")
     return merged
