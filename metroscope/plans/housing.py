@@ -69,19 +69,21 @@ def latest_snapshot_from(combined: DataFrame, per_city: bool = False) -> DataFra
     return keyed.join(latest, ["_gk", "date"]).select(*HOUSING_COLUMNS)
 
 
-def attach_housing(companies: DataFrame, housing: DataFrame) -> DataFrame:
+def attach_housing(companies: DataFrame, housing: DataFrame,
+                   max_broadcast_rows: int = SNAPSHOT_BROADCAST_ROWS) -> DataFrame:
     """Left-join company rows to housing rows on cleaned city and state, nulls matching.
 
     A company matching several housing rows appears once per match. The
     housing side is broadcast when its size is checked to be small;
     otherwise it is a shuffle join whose hot keys adaptive execution splits.
     """
-    side = broadcast_if_small(housing, SNAPSHOT_BROADCAST_ROWS)
+    side = broadcast_if_small(housing, max_broadcast_rows)
     return null_safe_join(companies, side, ["city", "state"], "left")
 
 
 def companies_with_housing_from(sources: dict[str, DataFrame], hpi: DataFrame, wide: DataFrame,
-                                mode: str = "latest") -> DataFrame:
+                                mode: str = "latest",
+                                max_broadcast_rows: int = SNAPSHOT_BROADCAST_ROWS) -> DataFrame:
     """Every stacked company with its city's housing rows at the chosen snapshot.
 
     The combined housing table is stored once (the latest-date subquery and
@@ -97,7 +99,7 @@ def companies_with_housing_from(sources: dict[str, DataFrame], hpi: DataFrame, w
                      "combined-housing")
     snapshot = store(latest_snapshot_from(combined, per_city=(mode == "per_city")), "housing-snapshot")
     companies = with_clean_keys(stack_companies(sources))
-    return attach_housing(companies, snapshot)
+    return attach_housing(companies, snapshot, max_broadcast_rows)
 
 
 def city_daily_index(hpi: DataFrame) -> DataFrame:

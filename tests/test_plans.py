@@ -59,3 +59,28 @@ def test_company_match_broadcasts_checked_snapshot(spark, data_root, scratch):
         read_table(spark, f"{data_root}/sf0.001", "region_prices"))
     plan = _plan(merged)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_company_match_without_broadcast_gives_the_same_rows(spark, data_root):
+    # above the broadcast bound the match is a shuffle join; the hot city must not change the result
+    folder = f"{data_root}/sf0.01"
+    args = (companies.read_sources(spark, folder), read_table(spark, folder, "house_price_index"),
+            read_table(spark, folder, "region_prices"))
+    key = ["company_id", "business_id", "record_id", "city", "state", "date", "RegionID", "hpi_index", "price"]
+    broadcast = housing.companies_with_housing_from(*args)
+    a = sorted(map(repr, (tuple(r) for r in broadcast.select(*key).collect())))
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k in settings:
+        spark.conf.set(k, "-1")
+    try:
+        shuffled = housing.companies_with_housing_from(*args, max_broadcast_rows=0)
+        assert "SortMergeJoin" in _plan(shuffled)
+        b = sorted(map(repr, (tuple(r) for r in shuffled.select(*key).collect())))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert a == b
