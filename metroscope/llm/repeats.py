@@ -121,14 +121,16 @@ def _in_filter(table: np.ndarray, least: np.ndarray) -> np.ndarray:
 
 
 def _candidates(docs: DataFrame, length: int) -> DataFrame:
-    """``least, same, doc_id, start, body``: stretches that may repeat.
+    """``least, same, doc_id, start, body, counts``: stretches that may repeat.
 
-    ``same`` is a hash of the whole stretch. A task sends each distinct body once.
+    ``same`` is a hash of the whole stretch. A task sends each distinct body once,
+    and flags its first two occurrences, so that copies need not be gathered to
+    know that a stretch repeats.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_hashes(docs, length))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sent: set[int] = set()
+        sent: dict[int, int] = {}
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -139,13 +141,13 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
                                        ends[kept].tolist()):
                     body = data[a:b + length - 1]
                     same = xxhash.xxh3_64_intdigest(body) - (1 << 63)
-                    rows.append((value, same, doc_id, a, None if same in sent else body))
-                    sent.add(same)
+                    times = sent[same] = sent.get(same, 0) + 1
+                    rows.append((value, same, doc_id, a, body if times == 1 else None, times <= 2))
                 if len(sent) > 1_000_000:
                     sent.clear()
-            yield pd.DataFrame(rows, columns=["least", "same", "doc_id", "start", "body"])
+            yield pd.DataFrame(rows, columns=["least", "same", "doc_id", "start", "body", "counts"])
     return store(docs.select("doc_id", "text").mapInPandas(
-        run, "least long, same long, doc_id long, start int, body binary"), "repeat-candidates")
+        run, "least long, same long, doc_id long, start int, body binary, counts boolean"), "repeat-candidates")
 
 
 def _common_prefix(a: bytes, b: bytes) -> int:
@@ -235,6 +237,8 @@ def _search_groups(length: int):
     columns = ["group", "parent", "size", "least", "same", "offset"]
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = (rows.groupby(["least", "same"], sort=False)
+                .agg(many=("body", "size"), body=("body", "first")).reset_index())
         twice = np.repeat(np.arange(len(rows)), np.minimum(2, rows["many"]))  # a merged stretch repeats itself
         bodies = rows["body"].tolist()
         tree = repeat_tree([bytes(bodies[i]) for i in twice], length)
@@ -250,14 +254,14 @@ def _search_groups(length: int):
             for at in range(0, len(batch), 4096):
                 part = batch.iloc[at:at + 4096]
                 held.append(part)
-                size += sum(map(len, part["body"]))
+                size += sum(map(len, part["body"].dropna()))
                 if size >= ARRAY_BYTES:
                     rows = pd.concat(held, ignore_index=True)
                     last = int(np.searchsorted(rows["least"], rows["least"].iloc[-1]))
                     if last:
                         yield found(rows.iloc[:last])
                         held = [rows.iloc[last:]]
-                        size = sum(map(len, held[0]["body"]))
+                        size = sum(map(len, held[0]["body"].dropna()))
         if held:
             yield found(pd.concat(held, ignore_index=True))
     return run
@@ -286,14 +290,15 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, group_limit: int = GROUP
     rows count as texts of their own. Null, empty and shorter texts have none.
     """
     candidates = _candidates(docs, length)
-    bodies = (candidates.groupBy("least", "same")
-              .agg(F.count("*").alias("many"), F.max("body").alias("body")))
+    bodies = candidates.where("counts").select("least", "same", "body")
     large = store(candidates.select("least", "same").distinct().groupBy("least").count()
                   .where(F.col("count") > group_limit).select("least"), "repeat-large")
     schema = "group long, parent long, size int, least long, same long, offset int"
     usual = (bodies.join(large, "least", "left_anti").repartition("least").sortWithinPartitions("least")
              .mapInPandas(_search_groups(length), schema))
-    found = usual.union(_counted_windows(bodies.join(large, "least", "left_semi"), length))
+    counted = (bodies.join(large, "least", "left_semi").groupBy("least", "same")
+               .agg(F.count("*").alias("many"), F.max("body").alias("body")))
+    found = usual.union(_counted_windows(counted, length))
     return (candidates.select("least", "same", "doc_id", "start").join(found, ["least", "same"])
             .select("group", "parent", "size", "doc_id", (F.col("start") + F.col("offset")).alias("start")))
 
