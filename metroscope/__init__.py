@@ -11,4 +11,4 @@ Catalyst prunes columns, pushes filters into the Parquet scans and plans the
 shuffles; no row-at-a-time Python runs in the hot path.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

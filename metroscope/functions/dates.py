@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metroscope.functions._util import as_col
 
 # 'YYYYQn' with n in 1..4, nothing else (no white space).
-QUARTER_LABEL = r"^[0-9]{4}Q[1-4]$"
+QUARTER_LABEL = r"^[0-9]{4}Q[1-4]\z"
 
 
 def parse_quarter(col, quarter_as_month: bool = False) -> tuple[Column, Column, Column]:

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metroscope.sources.files import store
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unchanged and Spark plans a shuffle join, with adaptive
-    execution splitting skewed partitions.
+def stored_side(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, as one side of a join.
+
+    Spark then knows its real size: it broadcasts the side within its own limit
+    and otherwise shuffles, splitting skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return store(df, "join-side")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -1,13 +1,9 @@
 """Global positions and ranks without funnelling unbounded rows into one task.
 
 A window with an ORDER BY but no PARTITION BY moves every row to a single
-partition. The input is first stored once in the shared folder (which also
-cuts the lineage, so a lost executor re-reads files rather than re-running
-upstream joins) and its exact row count is read back. Up to ``small_rows``
-rows, one sorted window is cheapest and its size is proven. Beyond that the
-rows are range-partitioned and sorted, numbered inside each partition, and
-shifted by the row counts of the partitions before them; that offsets table
-has one row per partition (and group), so it is broadcast.
+partition. Here rows are range-partitioned and sorted, stored in the shared
+folder (so a lost executor re-reads files), numbered inside each partition, and
+shifted by the row counts of the partitions before them.
 """
 
 from __future__ import annotations
@@ -18,7 +14,6 @@ from pyspark.sql import functions as F
 from metroscope.sources.files import store
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-SMALL_ROWS = 1_000_000
 
 
 def _numbered(df: DataFrame, group_cols: list[str], order_cols: list[Column]) -> DataFrame:
@@ -38,58 +33,50 @@ def _group_key(group_cols: list[str]) -> Column:
 
 
 def sequential_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
-                    group_cols: list[str] | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+                    group_cols: list[str] | None = None) -> DataFrame:
     """Number rows 1..N in ``order_cols`` order (within each group, if given).
 
     Ties get distinct, consecutive numbers in whatever order the sort leaves
     them, so callers pass a unique tie-breaker as the last order column.
     """
     group_cols = list(group_cols or [])
-    stored = store(df, "rank-input")
-    if stored.count() <= small_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return stored.withColumn(rank_col, F.row_number().over(w).cast("int"))
-    numbered = _numbered(stored, group_cols, order_cols).withColumn("_gk", _group_key(group_cols))
+    numbered = _numbered(df, group_cols, order_cols).withColumn("_gk", _group_key(group_cols))
     blocks = numbered.groupBy("_gk", "_pid").agg(F.min("_local").alias("_first"),
                                                  F.count("*").alias("_n"))
     earlier = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    ranked = numbered.join(F.broadcast(blocks.select("_gk", "_pid", "_first", "_offset")),
+    ranked = numbered.join(blocks.select("_gk", "_pid", "_first", "_offset"),
                            ["_gk", "_pid"])
     rank = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")
     return ranked.withColumn(rank_col, rank).drop("_gk", "_pid", "_local", "_first", "_offset", "_row_id")
 
 
 def prefix_sum(df: DataFrame, order_cols: list[Column], weight: str, out_col: str = "_before",
-               group_cols: list[str] | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+               group_cols: list[str] | None = None) -> DataFrame:
     """Add the sum of ``weight`` over all earlier rows in order (within a group)."""
     group_cols = list(group_cols or [])
-    stored = store(df, "prefix-input")
-    if stored.count() <= small_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return stored.withColumn(out_col, F.coalesce(F.sum(weight).over(w), F.lit(0)))
-    numbered = _numbered(stored, group_cols, order_cols).withColumn("_gk", _group_key(group_cols))
+    numbered = _numbered(df, group_cols, order_cols).withColumn("_gk", _group_key(group_cols))
     in_part = Window.partitionBy("_pid", "_gk").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
     numbered = numbered.withColumn("_local_before", F.coalesce(F.sum(weight).over(in_part), F.lit(0)))
     blocks = numbered.groupBy("_gk", "_pid").agg(F.sum(weight).alias("_w"))
     earlier = Window.partitionBy("_gk").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_gk", "_pid", F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset"))
-    out = numbered.join(F.broadcast(blocks), ["_gk", "_pid"])
+    out = numbered.join(blocks, ["_gk", "_pid"])
     return (out.withColumn(out_col, F.col("_offset") + F.col("_local_before"))
             .drop("_gk", "_pid", "_local", "_local_before", "_offset", "_row_id"))
 
 
-def competition_rank(df: DataFrame, value: str, rank_col: str = "rank",
-                     small_rows: int = SMALL_ROWS) -> DataFrame:
+def competition_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Descending rank where equal values share the lowest number.
 
     A row's rank is 1 plus the number of rows with a strictly greater value;
     every null ranks 1 plus the number of non-null values. Only one row per
     distinct value is sorted.
     """
+    df = store(df, "rank-input")  # a recomputed average could differ in its last digit and miss its rank
     present = df.where(F.col(value).isNotNull())
     counts = present.groupBy(value).agg(F.count("*").alias("_c"))
-    ranks = prefix_sum(counts, [F.col(value).desc()], "_c", small_rows=small_rows).select(
+    ranks = prefix_sum(counts, [F.col(value).desc()], "_c").select(
         value, (F.col("_before") + 1).cast("bigint").alias(rank_col))
     non_null = present.agg(F.count("*")).scalar()
     ranked = df.join(ranks, value, "left").withColumn("_non_null", non_null)

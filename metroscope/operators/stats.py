@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroscope.functions.numbers import finite
-from metroscope.operators.joins import broadcast_if_small
+from metroscope.operators.joins import stored_side
 from metroscope.operators.ranking import prefix_sum
 
 
@@ -56,7 +56,7 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, probs: dict[
         wanted.append(F.struct(F.lit(name).alias("q"), F.ceil(pos).cast("bigint").alias("r"),
                                F.lit("hi").alias("side")))
     targets = sizes.select(*keys, "n", F.explode(F.array(*wanted)).alias("t")).select(*keys, "n", "t.*")
-    hits = (cum.join(broadcast_if_small(targets), keys)
+    hits = (cum.join(stored_side(targets), keys)
             .where((F.col("_before") <= F.col("r")) & (F.col("r") < F.col("_before") + F.col("_c"))))
     cols = []
     for name, p in probs.items():
@@ -92,7 +92,7 @@ def box_whiskers(counts: DataFrame, stats: DataFrame, keys: list[str], value: st
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(*keys, (F.col("q1") - 1.5 * iqr).alias("_flo"), (F.col("q3") + 1.5 * iqr).alias("_fhi"))
     v = F.col(value)
-    reach = (counts.join(broadcast_if_small(fences), keys)
+    reach = (counts.join(stored_side(fences), keys)
              .groupBy(*keys).agg(F.min(F.when(v >= F.col("_flo"), v)).alias("_wlo"),
                                  F.max(F.when(v <= F.col("_fhi"), v)).alias("_whi")))
     out = stats.join(reach, keys, "left")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from metroscope.functions.numbers import finite, is_missing_text, parse_number
 from metroscope.functions.places import clean_city, clean_state, name_key, strip_text
 from metroscope.operators.joins import stack_by_name
+from metroscope.plans.incremental import store_for, upsert_changed
 from metroscope.session import default_output_dir
 from metroscope.sources.files import write_table
 from metroscope.sources.tables import read_table
@@ -203,11 +204,11 @@ def founded_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return bad
 
 
-def current_business_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Newest version of every business; the stored table is replaced with it."""
-    out_dir = out_dir or default_output_dir(spark, "current_business_status")
+def current_business_status(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the newest version of every business; only changed businesses are written."""
+    store = store or store_for(spark, "current_business_status", data_dir)
     current = current_business_status_from(read_table(spark, data_dir, "businesses_active"))
-    return write_table(current, f"{out_dir}/current_business_status")
+    return upsert_changed(spark, store, current, ["business_id"])
 
 
 def company_size_normalization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,21 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroscope.functions.dates import quarter_index
-from metroscope.functions.places import clean_city, clean_state, split_place
-from metroscope.operators.joins import broadcast_if_small, null_safe_join
+from metroscope.functions.places import clean_city, clean_state, split_place, strip_text
+from metroscope.operators.joins import null_safe_join, stored_side
 from metroscope.operators.series import change_vs_lag
 from metroscope.plans.companies import SOURCES, read_sources, stack_companies, with_clean_keys
 from metroscope.plans.prices import clean_price_series_from, name_filled_from
 from metroscope.session import default_output_dir
-from metroscope.sources.files import report_count, store, write_table
-from metroscope.sources.tables import read_table
+from metroscope.sources.files import csv_scan, csv_sink, report_count, store, write_table
+from metroscope.sources.tables import TABLE_SCHEMAS, read_table
 
 log = logging.getLogger("metroscope")
 
 HOUSING_COLUMNS = ["city", "state", "date", "hpi_index", "RegionID", "SizeRank", "RegionName", "RegionType",
                    "StateName", "price"]
-# Snapshot sides at or below this many rows are broadcast to the company join.
-SNAPSHOT_BROADCAST_ROWS = 500_000
 
 
 def index_rows(hpi: DataFrame) -> DataFrame:
@@ -69,26 +67,23 @@ def latest_snapshot_from(combined: DataFrame, per_city: bool = False) -> DataFra
     return keyed.join(latest, ["_gk", "date"]).select(*HOUSING_COLUMNS)
 
 
-def attach_housing(companies: DataFrame, housing: DataFrame,
-                   max_broadcast_rows: int = SNAPSHOT_BROADCAST_ROWS) -> DataFrame:
+def attach_housing(companies: DataFrame, housing: DataFrame) -> DataFrame:
     """Left-join company rows to housing rows on cleaned city and state, nulls matching.
 
-    A company matching several housing rows appears once per match. The
-    housing side is broadcast when its size is checked to be small;
-    otherwise it is a shuffle join whose hot keys adaptive execution splits.
+    A company matching several housing rows appears once per match. ``housing``
+    should be a stored table: Spark broadcasts it within its own size limit,
+    otherwise adaptive execution splits the hot keys of a shuffle join.
     """
-    side = broadcast_if_small(housing, max_broadcast_rows)
-    return null_safe_join(companies, side, ["city", "state"], "left")
+    return null_safe_join(companies, housing, ["city", "state"], "left")
 
 
 def companies_with_housing_from(sources: dict[str, DataFrame], hpi: DataFrame, wide: DataFrame,
-                                mode: str = "latest",
-                                max_broadcast_rows: int = SNAPSHOT_BROADCAST_ROWS) -> DataFrame:
+                                mode: str = "latest") -> DataFrame:
     """Every stacked company with its city's housing rows at the chosen snapshot.
 
     The combined housing table is stored once (the latest-date subquery and
-    the snapshot both read it), and so is the snapshot (its size check and
-    the join both read it).
+    the snapshot both read it), and so is the snapshot (so that Spark
+    knows its size for the join).
 
     ``mode``: 'latest' (one table-wide latest date), 'per_city' (each city's
     own latest date) or 'clean_keys_first' (keys cleaned before the index and
@@ -99,7 +94,7 @@ def companies_with_housing_from(sources: dict[str, DataFrame], hpi: DataFrame, w
                      "combined-housing")
     snapshot = store(latest_snapshot_from(combined, per_city=(mode == "per_city")), "housing-snapshot")
     companies = with_clean_keys(stack_companies(sources))
-    return attach_housing(companies, snapshot, max_broadcast_rows)
+    return attach_housing(companies, snapshot)
 
 
 def city_daily_index(hpi: DataFrame) -> DataFrame:
@@ -151,7 +146,7 @@ def crosswalk_keys(crosswalk: DataFrame) -> DataFrame:
 def metro_quarterly_index_from(hpi: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Metro quarterly mean index over its cities, and its year-over-year change."""
     daily = city_daily_index(hpi)
-    cities = broadcast_if_small(crosswalk_keys(crosswalk))
+    cities = stored_side(crosswalk_keys(crosswalk))
     mapped = daily.join(cities, ["city", "state"])
     quarterly = mapped.groupBy("cbsa_code", F.year("date").alias("year"), F.quarter("date").alias("quarter")).agg(
         F.avg("hpi_index").alias("fhfa_index"), F.count("*").alias("cities"))
@@ -177,7 +172,7 @@ def place_name_normalization_from(hpi: DataFrame, sources: dict[str, DataFrame],
     pairs = stacked.groupBy("source", "raw_city", "raw_state").agg(F.count("*").alias("rows"))
     keyed = pairs.select("source", "raw_city", "raw_state", clean_city("raw_city").alias("city"),
                          clean_state("raw_state").alias("state"), "rows")
-    known = broadcast_if_small(crosswalk_keys(crosswalk).select("city", "state").distinct()
+    known = stored_side(crosswalk_keys(crosswalk).select("city", "state").distinct()
                                .withColumn("_known", F.lit(True)))
     joined = keyed.join(known, ["city", "state"], "left")
     return joined.select("source", "raw_city", "raw_state", "city", "state", "rows",
@@ -207,7 +202,7 @@ def housing_key_coverage_from(sources: dict[str, DataFrame], snapshot: DataFrame
                                            F.struct(clean_city(city).alias("city"),
                                                     clean_state("state").alias("state")).alias("_gk")))
     stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    joined = stacked.join(broadcast_if_small(keys), "_gk", "left")
+    joined = stacked.join(stored_side(keys), "_gk", "left")
     agg = joined.groupBy("source").agg(F.count("*").alias("rows"), F.count("_matched").alias("matched"))
     return agg.withColumn("share", F.col("matched") / F.col("rows"))
 
@@ -310,7 +305,7 @@ def company_housing_rebuild_from(sources: dict[str, DataFrame], hpi: DataFrame)
     companies = companies.select("source", source_id.alias("source_id"), "city", "state", "size")
     summary = city_housing_summary_from(hpi).select("city", "state", "hpi_index", "earliest_housing_date",
                                                     "latest_housing_date", "pct_change")
-    return companies.join(broadcast_if_small(summary, SNAPSHOT_BROADCAST_ROWS), ["city", "state"], "left").select(
+    return companies.join(stored_side(summary), ["city", "state"], "left").select(
         "source", "source_id", "city", "state", "size", "hpi_index", "earliest_housing_date",
         "latest_housing_date", "pct_change")
 
@@ -320,3 +315,23 @@ def company_housing_rebuild(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or default_output_dir(spark, "company_housing_rebuild")
     rebuilt = company_housing_rebuild_from(read_sources(spark, data_dir), _hpi(spark, data_dir))
     return write_table(rebuilt, f"{out_dir}/company_housing")
+
+
+# Columns of hand-kept text in the delivered company-housing file; all others are typed.
+HAND_KEPT = ("founded", "hpi_index")
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+
+def company_housing_from_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a delivered company-housing CSV file as a typed table and write that as CSV.
+
+    Columns are found by their trimmed header names in any order. Founding years
+    and index values that are no plain decimal number become null.
+    """
+    out_dir = out_dir or default_output_dir(spark, "company_housing_from_csv")
+    rows = csv_scan(spark, path, TABLE_SCHEMAS["company_housing"])
+    decimal = lambda c: F.when(strip_text(c).rlike(PLAIN_DECIMAL), strip_text(c).try_cast("double")).alias(c)
+    typed = store(rows.select(*[decimal(c) if c in HAND_KEPT else F.col(c) for c in rows.columns]),
+                  "company-housing-csv")
+    csv_sink(typed, f"{out_dir}/company_housing_typed")
+    return typed

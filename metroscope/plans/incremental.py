@@ -26,7 +26,8 @@ from metroscope import __version__
 from metroscope.functions.places import strip_text
 from metroscope.operators.fill import forward_fill
 from metroscope.operators.reshape import melt_months
-from metroscope.session import default_output_dir
+from metroscope.session import shared_dir
+from metroscope.sources.files import store as store_table
 from metroscope.sources.tables import PRICE_ID_COLUMNS, month_columns, read_table
 
 log = logging.getLogger("metroscope")
@@ -40,7 +41,7 @@ def store_for(spark: SparkSession, job: str, data_dir: str) -> str:
     A new version never resumes state written by an older one.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{default_output_dir(spark, job)}/v{__version__}/{tag}"
+    return f"{shared_dir(spark)}/metroscope-store/{job}/v{__version__}/{tag}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -102,18 +103,18 @@ def upsert_deliveries(spark: SparkSession, store: str, rows: DataFrame, order: l
                       key: list[str]) -> list[str]:
     """Apply the deliveries in ``rows`` (tagged by a ``delivery`` column) that the log lacks.
 
-    ``order`` lists every delivery id in delivery order. Pending deliveries
+    ``order`` lists delivery ids in delivery order; new ones follow those in the
+    log, whether or not those are listed again. Pending deliveries
     are written together, one partition each, in a single job; then their
     markers are written in order. After a stop between the two, the rerun
     rewrites the same partitions. Returns the ids applied.
     """
     applied = applied_log(spark, store)
     done = {d for _, d in applied}
-    pending = [(seq, d) for seq, d in enumerate(order) if d not in done]
+    first = applied[-1][0] + 1 if applied else 0
+    pending = list(enumerate((d for d in order if d not in done), first))
     if not pending:
         return []
-    if applied and max(seq for seq, _ in applied) > pending[0][0]:
-        raise ValueError("deliveries must be applied in order")
     seq_of = F.create_map(*[x for seq, d in pending for x in (F.lit(d), F.lit(seq))])
     batch = rows.where(F.col("delivery").isin([d for _, d in pending])).withColumn(
         "_seq", F.element_at(seq_of, F.col("delivery")))
@@ -132,6 +133,22 @@ def current_rows(spark: SparkSession, store: str, key: list[str]) -> DataFrame:
             .drop("_r", "_seq", "delivery"))
 
 
+def upsert_changed(spark: SparkSession, store: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Write only the rows that the store lacks or holds differently; returns the current table.
+
+    Rows that are equal in ``key`` are copies. Without any change nothing is written.
+    """
+    wanted = rows.dropDuplicates(key)
+    applied = applied_log(spark, store)
+    seq = applied[-1][0] + 1 if applied else 0
+    if applied:
+        wanted = wanted.subtract(current_rows(spark, store, key).select(*rows.columns))
+    changed = store_table(wanted, "changed-rows")
+    if not changed.isEmpty():
+        upsert_deliveries(spark, store, changed.withColumn("delivery", F.lit(f"change{seq}")), [f"change{seq}"], key)
+    return current_rows(spark, store, key).select(*rows.columns)
+
+
 # ---- panel deliveries --------------------------------------------------------
 
 def apply_panel_deliveries(spark: SparkSession, deliveries: list[tuple[str, DataFrame]], store: str) -> DataFrame:
@@ -142,17 +159,13 @@ def apply_panel_deliveries(spark: SparkSession, deliveries: list[tuple[str, Data
 
 
 def incremental_panel_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Upsert the panel delivered year by year into a stored table keyed by metro and quarter.
+    """Upsert the delivered panel into a stored table keyed by metro and quarter.
 
-    The deliveries stand in for periodic panel releases: the panel split by
-    year, applied in ascending order.
+    New quarters and revised rows are found by comparing with the store, so a
+    delivery may bring later quarters of a known year.
     """
     store = store or store_for(spark, "incremental_panel_upsert", data_dir)
-    panel = read_table(spark, data_dir, "metro_quarterly")
-    years = sorted(r["year"] for r in panel.select("year").distinct().collect())  # one value per year
-    tagged = panel.withColumn("delivery", F.col("year").cast("string"))
-    upsert_deliveries(spark, store, tagged, [str(y) for y in years], PANEL_KEY)
-    return current_rows(spark, store, PANEL_KEY).select(*panel.columns)
+    return upsert_changed(spark, store, read_table(spark, data_dir, "metro_quarterly"), PANEL_KEY)
 
 
 # ---- monthly price releases --------------------------------------------------
@@ -229,19 +242,81 @@ def _previous_carry(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(f"{store}/carry/delivery={log_entries[-1][1]}")
 
 
+def _known_regions(spark: SparkSession, store: str) -> DataFrame:
+    fs, path = _fs(spark, f"{store}/regions")
+    return (spark.read.parquet(f"{store}/regions").select("RegionID").distinct() if fs.exists(path)
+            else spark.createDataFrame([], "RegionID long"))
+
+
+def _refill_names(spark: SparkSession, store: str, wide: DataFrame, columns: list[str],
+                  names: DataFrame) -> None:
+    """Fill the whole series of ``names`` again; readers then skip what they had before.
+
+    Regions that share a name fill each other, so a new region can change all of them.
+    """
+    entries = applied_log(spark, store)
+    seq = entries[-1][0] + 1
+    delivery = f"names{seq}"
+    long = melt_months(wide.select(*PRICE_ID_COLUMNS, *columns), PRICE_ID_COLUMNS)
+    long = (long.withColumn("RegionName", strip_text("RegionName")).withColumn("StateName", strip_text("StateName"))
+            .join(names, "RegionName", "left_semi"))
+    filled = forward_fill(long, ["RegionName"], ["date", "RegionID"], "price",
+                          bucket=F.year("date") * 100 + F.month("date")).where(F.col("price").isNotNull())
+    rows = store_table(filled.select(*PRICE_ID_COLUMNS, "date", "price"), "refilled")
+    _write_parts(rows.withColumn("delivery", F.lit(delivery)), store)
+    names.write.mode("overwrite").parquet(f"{store}/refilled/delivery={delivery}")
+    carry = (_previous_carry(spark, store).select("RegionName", "date", "RegionID", "price")
+             .join(names, "RegionName", "left_anti").unionByName(_last_per_name(rows)))
+    carry.write.mode("overwrite").parquet(f"{store}/carry/delivery={delivery}")
+    known = set(applied_months(spark, store))
+    _record(spark, store, delivery, seq, [day for _, day in month_columns(columns) if day not in known])
+
+
+def stored_prices(spark: SparkSession, store: str) -> DataFrame:
+    """The stored long price table: every applied release, with refilled names taken from their last refill."""
+    entries = applied_log(spark, store)
+    seq_of = F.create_map(*[F.lit(x) for seq, d in entries for x in (d, seq)])
+    seq = F.element_at(seq_of, F.col("delivery").cast("string"))
+    parts = spark.read.parquet(f"{store}/parts").withColumn("_seq", seq).where(F.col("_seq").isNotNull())
+    fs, path = _fs(spark, f"{store}/refilled")
+    if fs.exists(path):
+        since = (spark.read.parquet(f"{store}/refilled").withColumn("_since", seq).groupBy("RegionName")
+                 .agg(F.max("_since").alias("_since")))
+        parts = (parts.join(since, "RegionName", "left")
+                 .where(F.col("_seq") >= F.coalesce("_since", F.lit(0))))
+    return parts.select(*PRICE_ID_COLUMNS, "date", "price")
+
+
 def incremental_price_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Keep the long gap-filled price table current as yearly month releases arrive.
+    """Keep the long gap-filled price table current as months and regions arrive.
 
-    Stand-in releases: the wide table's month columns split by year, applied
-    in order. The stored table ends equal to the cleaned price series of the
-    full table; reapplying or resuming changes nothing.
+    Pending work is what the store lacks: later months continue each name's last
+    price; new regions, and months before the latest stored one, refill the names
+    that they touch. The stored table ends equal to the cleaned price series of
+    the full table; reapplying or resuming changes nothing.
     """
     store = store or store_for(spark, "incremental_price_refresh", data_dir)
     wide = read_table(spark, data_dir, "region_prices")
+    months = month_columns(wide.columns)
+    done = set(applied_months(spark, store))
+    regions = wide.select("RegionID", strip_text("RegionName").alias("RegionName"))
+    new = store_table(regions.join(_known_regions(spark, store), "RegionID", "left_anti"), "new-regions")
+    if done:
+        late = any(day not in done and day < max(done) for _, day in months)
+        names = store_table((regions if late else new).select("RegionName").where("RegionName is not null")
+                            .distinct(), "refill-names")
+        if not names.isEmpty():
+            _refill_names(spark, store, wide, [c for c, day in months if day <= max(done)], names)
+            done = set(applied_months(spark, store))
+    used = {d for _, d in applied_log(spark, store)}
     by_year: dict[str, list[str]] = {}
-    for col, day in month_columns(wide.columns):
-        by_year.setdefault(day[:4], []).append(col)
-    apply_price_releases(spark, store, [(year, by_year[year]) for year in sorted(by_year)], wide)
-    applied = sorted(applied_deliveries(spark, store))
-    parts = spark.read.parquet(f"{store}/parts").where(F.col("delivery").cast("string").isin(applied))
-    return parts.select(*PRICE_ID_COLUMNS, "date", "price")
+    for col, day in months:
+        if day not in done:
+            by_year.setdefault(day[:4], []).append(col)
+    first = max((seq for seq, _ in applied_log(spark, store)), default=-1) + 1
+    pending = [(seq, year if year not in used else f"{year}part{seq}", by_year[year])
+               for seq, year in enumerate(sorted(by_year), first)]
+    _apply_pending_prices(spark, store, pending, wide)
+    if not new.isEmpty():
+        new.select("RegionID").write.mode("append").parquet(f"{store}/regions")
+    return stored_prices(spark, store)

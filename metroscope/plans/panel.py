@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from metroscope.functions.dates import quarter_index
 from metroscope.functions.numbers import parse_number
 from metroscope.functions.places import clean_city, clean_state, split_place
-from metroscope.operators.joins import broadcast_if_small
+from metroscope.operators.joins import stored_side
 from metroscope.operators.series import change_vs_lag
 from metroscope.plans.companies import read_sources, stack_companies, with_clean_keys
 from metroscope.plans.housing import metro_quarterly_index_from
@@ -29,8 +29,6 @@ from metroscope.session import default_output_dir
 from metroscope.sources.files import report_count, write_table
 from metroscope.sources.tables import read_table
 
-# Crosswalks of at most this many rows are broadcast to the company rows.
-CROSSWALK_BROADCAST_ROWS = 1_000_000
 
 
 def company_metros(sources: dict[str, DataFrame], crosswalk: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def company_metros(sources: dict[str, DataFrame], crosswalk: DataFrame) -> DataF
     """
     companies = with_clean_keys(stack_companies(sources)).select("city", "state", "founded", "industry")
     rows = crosswalk.select(clean_city("city").alias("city"), clean_state("state").alias("state"), "cbsa_code")
-    cities = broadcast_if_small(rows, CROSSWALK_BROADCAST_ROWS)
+    cities = stored_side(rows)
     return companies.join(cities, ["city", "state"])
 
 
@@ -88,8 +86,8 @@ def metro_price_quarterly_from(wide: DataFrame, crosswalk: DataFrame) -> DataFra
         "RegionID", clean_city(city).alias("city"), clean_state(F.coalesce(state, F.col("StateName"))).alias("state"))
     principal = crosswalk.where(F.col("is_principal")).select(
         clean_city("city").alias("city"), clean_state("state").alias("state"), "cbsa_code").distinct()
-    region_metro = regions.join(F.broadcast(principal), ["city", "state"]).select("RegionID", "cbsa_code")
-    levels = quarterly_price_levels_from(wide).join(broadcast_if_small(region_metro), "RegionID")
+    region_metro = regions.join(principal, ["city", "state"]).select("RegionID", "cbsa_code")
+    levels = quarterly_price_levels_from(wide).join(stored_side(region_metro), "RegionID")
     metro = levels.groupBy("cbsa_code", "year", "quarter").agg(F.avg("price_q").alias("zillow_price_q"))
     metro = metro.withColumn("_q", quarter_index("year", "quarter"))
     return change_vs_lag(metro, ["cbsa_code"], "_q", "zillow_price_q", 4, "zillow_yoy").drop("_q")
@@ -112,7 +110,11 @@ def build_metro_panel_from(sources: dict[str, DataFrame], hpi: DataFrame, wide:
     firms = metro_firm_formation_from(sources, crosswalk).select(
         "cbsa_code", "year", "firms_founded_yoy", F.col("industry_count").cast("double").alias("industry_count_new"),
         F.col("top_industry_share").alias("top_industry_share_new"))
-    names = broadcast_if_small(metro_names(crosswalk), CROSSWALK_BROADCAST_ROWS)
+    names = stored_side(metro_names(crosswalk))
+    # a year with new firms but no housing quarter still has its four quarters
+    bare = (firms.select("cbsa_code", "year").join(quarters.select("cbsa_code", "year"), ["cbsa_code", "year"], "left_anti")
+            .withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(4)))))
+    quarters = quarters.unionByName(bare, allowMissingColumns=True)
     panel = quarters.join(firms, ["cbsa_code", "year"], "left").join(names, "cbsa_code", "left")
     yq = F.concat(F.col("year").cast("string"), F.lit("Q"), F.col("quarter").cast("string"))
     return panel.select("cbsa_code", "metro_name", F.col("year").cast("int").alias("year"), yq.alias("yq"),

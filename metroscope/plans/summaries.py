@@ -130,7 +130,8 @@ def region_box_stats_approx_from(company_housing: DataFrame, state_regions: Data
                                  accuracy: int = 10_000) -> DataFrame:
     """Box-plot figures from mergeable quantile sketches (rank error n / accuracy)."""
     rows = regional_index(company_housing, state_regions)
-    stats = approx_quantiles(rows, ["region"], "hpi_index", QUARTILES, accuracy)
+    # stored, so that whiskers and result follow the same sketch
+    stats = store(approx_quantiles(rows, ["region"], "hpi_index", QUARTILES, accuracy), "approx-quartiles")
     counts = value_counts(rows, ["region"], "hpi_index")
     stats = box_whiskers(counts, stats, ["region"], "hpi_index")
     return _position_by_median(stats).select("position", "region", "n", "q1", "median", "q3", "whisker_lo",

@@ -11,7 +11,7 @@ from metroscope.plans.prices import long_prices_from, name_filled_from
 from metroscope.plans.scoring import METRICS
 from metroscope.session import default_output_dir
 from metroscope.sources.files import write_table
-from metroscope.sources.tables import read_table
+from metroscope.sources.tables import read_table, table_path
 
 PROFILED_TABLES = ["region_prices", "house_price_index", "companies_major", "businesses_active",
                    "company_directory", "company_housing", "metro_quarterly", "metro_cities", "state_regions"]
@@ -117,8 +117,8 @@ def missing_value_audit_from(wide: DataFrame, panel: DataFrame, min_year: int =
 # ---- jobs over the raw tables -------------------------------------------------
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column profiles of every input table."""
-    frames = [profile_table(read_table(spark, data_dir, t), t) for t in PROFILED_TABLES]
+    """Profiles of every column that the files of the input tables hold, declared or not."""
+    frames = [profile_table(spark.read.parquet(table_path(data_dir, t)), t) for t in PROFILED_TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -57,8 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def default_output_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder for a job when the caller passes none."""
-    return f"{shared_dir(spark)}/metroscope-output/{job}"
+    """A fresh output folder for one run of a job when the caller passes none."""
+    return f"{shared_dir(spark)}/metroscope-output/{job}-{uuid.uuid4().hex}"
 
 
 # Scratch folders created by this process, so release_scratch removes only those.

@@ -9,34 +9,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metroscope.functions.numbers import MISSING_TOKENS
+from metroscope.functions.places import strip_text
 from metroscope.session import scratch_dir
 
 log = logging.getLogger("metroscope")
 
 # Tokens the CSV reader turns into null besides empty fields.
-CSV_NULL_TOKENS = MISSING_TOKENS + ["<NA>", "NaT"]
+CSV_NULL_TOKENS = MISSING_TOKENS
+# Decimal numbers as CSV files hold them, with or without an exponent.
+NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV; null-like tokens become null, then values are typed.
+    """Read headed CSV by its header; missing-value tokens become null, then values are typed.
 
-    With a schema, every column is read as text and cast with ``try_cast``
-    so one bad value gives a null instead of failing the job. Without one,
-    Spark infers the types.
+    Header names are matched without outer white space, in any order. Fields may
+    hold quotes, backslashes and line breaks. With a schema its columns come in
+    its order; one that the file lacks is null, and text that is no plain
+    decimal number, date or other value of its type is null. Without a schema
+    all columns of the file are returned as text.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("multiLine", True).option("nullValue", ""))
+    text = trim_headers(reader.option("ignoreLeadingWhiteSpace", False)
+                        .option("ignoreTrailingWhiteSpace", False).csv(path))
+    known = lambda name: F.when(~F.col(f"`{name}`").isin(CSV_NULL_TOKENS), F.col(f"`{name}`"))
     if schema is None:
-        return reader.option("inferSchema", True).option("nullValue", "").csv(path)
-    text = reader.schema(T.StructType([T.StructField(f.name, T.StringType(), True)
-                                       for f in schema.fields])).csv(path)
+        return text.select(*[known(c).alias(c) for c in text.columns])
     cols = []
     for field in schema.fields:
-        raw = F.col(field.name)
-        cleaned = F.when(~F.trim(raw).isin(CSV_NULL_TOKENS), raw)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(cleaned.alias(field.name))
-        else:
-            cols.append(cleaned.try_cast(field.dataType).alias(field.name))
+        if field.name not in text.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value = known(field.name)
+        if isinstance(field.dataType, T.NumericType):
+            value = F.when(strip_text(value).rlike(NUMBER), strip_text(value))
+        cols.append((value if isinstance(field.dataType, T.StringType) else strip_text(value).try_cast(field.dataType))
+                    .alias(field.name))
     return text.select(*cols)
 
 

@@ -1,11 +1,8 @@
 """Stream directory records into a stored company table, once per record.
 
-Records arrive in ``ingested_at`` order, up to 400 days after they were
-listed; none may be lost. Repeated records are identical, so duplicates are
-dropped on ``record_id`` within an event-time watermark on ``ingested_at``:
-dedup state is released once the stream has moved past it, and lateness
-relative to ``listed_at`` never drops a record. The file sink commits each
-micro-batch exactly once, so replays and restarts leave the same table.
+Records may arrive in any order and however late; none is lost. Each micro-batch
+is written under its own number and upserts by ``record_id``, so repeats,
+replays and restarts leave the same table, and the stream holds no state.
 """
 
 from __future__ import annotations
@@ -15,25 +12,26 @@ from pyspark.sql import functions as F
 
 from metroscope.plans.incremental import store_for
 from metroscope.sources.tables import TABLE_SCHEMAS, table_path
-from metroscope.streaming.changelog import run_available, stream_reader
+from metroscope.streaming.changelog import batch_writer, compact, current_view, run_available, stream_reader
 
 COLUMNS = [f.name for f in TABLE_SCHEMAS["company_directory"].fields]
-DEDUP_DELAY = "7 days"
 
 
-def company_intake_stream(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def company_intake_stream(records: DataFrame) -> DataFrame:
     cleaned = records.withColumn("founded", F.nanvl(F.col("founded"), F.lit(None).cast("double")))
-    return cleaned.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["record_id"])
+    return cleaned
 
 
-def run_company_intake(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None
-                       ) -> DataFrame:
+def run_company_intake(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,
+                       compact_every: int = 20) -> DataFrame:
     """Ingest every directory file available under ``source``; return the stored table."""
     reader, folder = stream_reader(spark, source, TABLE_SCHEMAS["company_directory"], max_files_per_trigger)
     stream = company_intake_stream(reader.parquet(folder))
-    run_available(stream.writeStream.format("parquet").outputMode("append").option("path", f"{store}/table"),
+    write = batch_writer(store)
+    run_available(stream.writeStream.foreachBatch(lambda batch, n: write(batch.dropDuplicates(["record_id"]), n)),
                   f"{store}/_checkpoint")
-    return spark.read.parquet(f"{store}/table").select(*COLUMNS)
+    compact(spark, store, ["record_id"], compact_every)
+    return current_view(spark, store, ["record_id"]).select(*COLUMNS)
 
 
 def streaming_company_intake(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

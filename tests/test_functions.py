@@ -84,3 +84,22 @@ def test_csv_round_trip(spark, scratch):
     assert trim_headers(padded).columns == ["a", "b"]
     assert select_present(trim_headers(padded), ["b", "zzz", "a"]).columns == ["b", "a"]
     assert df.select(parse_date("day")).first()[0] == __import__("datetime").date(2020, 1, 31)
+
+
+def test_csv_columns_match_by_header(spark, scratch):
+    from pyspark.sql import types as T
+
+    from metroscope.sources.files import csv_scan
+    # made-up file: reversed and padded headers, a missing-value token, and a number with a letter
+    (spark.createDataFrame([('x "y",\nz\\', "7"), ("NA", "12d")], "` b ` string, ` a` string")
+     .write.option("header", True).option("escape", '"').csv(f"{scratch}/t"))
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.DateType())])
+    assert sorted(map(tuple, csv_scan(spark, f"{scratch}/t", schema).collect()), key=str) == [
+        (7, 'x "y",\nz\\', None), (None, None, None)]
+
+
+def test_quarter_label_takes_no_line_break(spark):
+    from metroscope.functions.dates import parse_quarter
+    df = spark.createDataFrame([("2015Q3",), ("2015Q3\n",)], "q string")
+    assert [r[0] for r in df.select(parse_quarter("q")[0]).collect()] == [2015, None]

@@ -217,6 +217,6 @@ def test_company_housing_report_writes_every_table(spark, data_root, scratch):
     assert merged.count() == direct.count()
     for table in ["founding_curve", "growth_segments", "size_cost_counts", "size_cost_shares",
                   "region_box_stats", "region_outliers"]:
-        assert spark.read.parquet(f"{scratch}/rep/{table}").count() >= 0
+        assert spark.read.parquet(f"{scratch}/rep/{table}").columns
     boxes = spark.read.parquet(f"{scratch}/rep/region_box_stats").orderBy("position").collect()
     assert [r["median"] for r in boxes] == sorted((r["median"] for r in boxes), reverse=True)

@@ -66,12 +66,11 @@ def test_zscore_scale(spark):
     assert all(v[1] is None for v in got.values())
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_sequential_rank_both_plans(spark, small_rows):
+def test_sequential_rank_within_groups(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["x", "y", "z"]), rng.randint(0, 50)) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, g string, v int").repartition(6)
-    got = sequential_rank(df, [F.col("v").desc(), F.col("id")], "r", group_cols=["g"], small_rows=small_rows)
+    got = sequential_rank(df, [F.col("v").desc(), F.col("id")], "r", group_cols=["g"])
     want = {}
     for g in "xyz":
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))
@@ -79,17 +78,16 @@ def test_sequential_rank_both_plans(spark, small_rows):
     assert {r["id"]: r["r"] for r in got.collect()} == want
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_prefix_and_competition_rank(spark, small_rows):
+def test_prefix_and_competition_rank(spark):
     values = [5.0, 3.0, 5.0, None, 1.0, 3.0, None, 9.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
-    got = {r["id"]: r["rk"] for r in competition_rank(df, "v", "rk", small_rows=small_rows).collect()}
+    got = {r["id"]: r["rk"] for r in competition_rank(df, "v", "rk").collect()}
     present = [v for v in values if v is not None]
     want = {i: (1 + sum(1 for w in present if w > v) if v is not None else 1 + len(present))
             for i, v in enumerate(values)}
     assert got == want
     w = spark.createDataFrame([(i, i % 3 + 1) for i in range(30)], "t int, w int")
-    sums = {r["t"]: r["_before"] for r in prefix_sum(w, [F.col("t")], "w", small_rows=small_rows).collect()}
+    sums = {r["t"]: r["_before"] for r in prefix_sum(w, [F.col("t")], "w").collect()}
     assert sums == {t: sum(s % 3 + 1 for s in range(t)) for t in range(30)}
 
 

@@ -74,7 +74,7 @@ def test_company_match_without_broadcast_gives_the_same_rows(spark, data_root):
     for k in settings:
         spark.conf.set(k, "-1")
     try:
-        shuffled = housing.companies_with_housing_from(*args, max_broadcast_rows=0)
+        shuffled = housing.companies_with_housing_from(*args)
         assert "SortMergeJoin" in _plan(shuffled)
         b = sorted(map(repr, (tuple(r) for r in shuffled.select(*key).collect())))
     finally:

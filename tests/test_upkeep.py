@@ -121,6 +121,65 @@ def test_company_intake_stream_drops_repeats(spark, scratch):
     assert [r["founded"] for r in got.where("record_id = 2").collect()] == [None]
 
 
+def test_company_intake_keeps_very_late_records(spark, scratch):
+    schema = TABLE_SCHEMAS["company_directory"]
+    rec = lambda rid, day: (rid, f"co {rid}", None, 1999.0, "retail", "1-10", "x", "NY", "united states", 5,
+                            _ts(1), _ts(day))
+    source, store = f"{scratch}/dir", f"{scratch}/store"
+    batches = [[rec(1, 30)], [rec(2, 5), rec(1, 30)]]  # made-up records; the second is 25 days behind the first
+    _feed_files(spark, source, batches, schema)
+    for _ in range(2):
+        got = company_intake.run_company_intake(spark, source, store, max_files_per_trigger=1)
+        assert sorted(r["record_id"] for r in got.collect()) == [1, 2]
+
+
+def test_price_refresh_takes_later_months_and_new_regions(spark, scratch):
+    months = [f"p_2020_{m:02d}_28" for m in range(1, 13)]
+    order = ["RegionID", "date"]
+    old = [(1, 1, "Birch, OH", "city", "OH", None, 5.0, None, None, 7.0, *([None] * 7))]
+    new = old + [(2, 2, " Birch, OH", "msa", "OH", 3.0, *([None] * 11)), (3, 3, "Elm, TX", "city", "TX", *([1.0] * 12))]
+    store = f"{scratch}/store"
+    for i, (rows, known) in enumerate([(old, 3), (old, 6), (new, 6), (new, 12), (new, 12)]):
+        folder = write_tables(spark, f"{scratch}/{i}", region_prices=([r[:5 + known] for r in rows], months[:known]))
+        got = incremental.incremental_price_refresh(spark, folder, store=store)
+        wide = spark.read.parquet(f"{folder}/region_prices.parquet")
+        want = prices.clean_price_series_from(prices.name_filled_from(wide))
+        assert _rows(got, order) == _rows(want, order), i
+
+
+def test_panel_upsert_takes_revisions_and_later_quarters(spark, scratch):
+    store = f"{scratch}/store"
+    first = [panel_row(1, 2010, 1, "A", fhfa_yoy=0.1)]
+    later = [panel_row(1, 2010, 1, "A", fhfa_yoy=0.3), panel_row(1, 2010, 2, "A", fhfa_yoy=0.2)]
+    for i, rows in enumerate([first, later, later]):
+        folder = write_tables(spark, f"{scratch}/{i}", metro_quarterly=rows)
+        got = incremental.incremental_panel_upsert(spark, folder, store=store)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+    assert len(incremental.applied_log(spark, store)) == 2  # the repeated delivery wrote nothing
+
+
+def test_one_delivery_alone_follows_those_before(spark, scratch):
+    store = f"{scratch}/store"
+    folder = write_tables(spark, scratch, metro_quarterly=[panel_row(1, 2010, 1, "A", fhfa_yoy=0.1)])
+    df = spark.read.parquet(f"{folder}/metro_quarterly.parquet")
+    for name, value in (("a", 0.1), ("b", 0.2), ("c", 0.3)):
+        got = incremental.apply_panel_deliveries(spark, [(name, df.withColumn("fhfa_yoy", F.lit(value)))], store)
+        assert [r["fhfa_yoy"] for r in got.collect()] == [value]
+
+
+def test_business_status_writes_only_changes(spark, scratch):
+    from metroscope.plans.companies import current_business_status
+    store = f"{scratch}/store"
+    row = lambda bid, status, day: (bid, f"biz {bid}", "X", "NY", "2001", "retail", None, status, None, _ts(day), None)
+    feeds = [[row(1, "active", 1), row(2, "active", 1)], [row(1, "active", 1), row(2, "active", 1), row(2, "dissolved", 3)]]
+    for i, rows in enumerate(feeds):
+        folder = write_tables(spark, f"{scratch}/{i}", businesses_active=rows)
+        got = {r["business_id"]: r["status"] for r in current_business_status(spark, folder, store=store).collect()}
+    assert got == {1: "active", 2: "dissolved"}
+    parts = spark.read.parquet(f"{store}/parts")
+    assert parts.where("delivery = 'change1'").select("business_id").collect() == [(2,)]
+
+
 def test_price_release_log_records_months(spark, scratch):
     months = [f"p_2020_{m:02d}_28" for m in range(1, 13)] + [f"p_2021_{m:02d}_28" for m in range(1, 4)]
     folder = write_tables(spark, scratch, region_prices=([(1, 1, "A, TX", "city", "TX", *([1.0] * 15))], months))
