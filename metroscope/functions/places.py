@@ -51,27 +51,3 @@ def split_place(col) -> tuple[Column, Column]:
     """Split ``"City, ST"`` at ``", "`` into (city, state); a missing part is null."""
     parts = F.split(as_col(col), ", ")
     return F.get(parts, 0), F.get(parts, 1)
-
-
-# The four US census regions and the states (with DC) in each, as used by
-# the regional housing-cost summaries.
-CENSUS_REGIONS = {
-    "West": ["WA", "OR", "CA", "NV", "ID", "MT", "WY", "UT", "AZ", "CO", "NM", "AK", "HI"],
-    "Midwest": ["ND", "SD", "NE", "KS", "MN", "IA", "MO", "WI", "IL", "MI", "IN", "OH"],
-    "South": ["TX", "OK", "AR", "LA", "MS", "AL", "TN", "KY", "GA", "FL", "SC", "NC", "VA", "WV",
-              "MD", "DE", "DC"],
-    "Northeast": ["PA", "NJ", "NY", "CT", "RI", "MA", "VT", "NH", "ME"],
-}
-
-
-def census_region(col) -> Column:
-    """Census region of an upper-case state code, matched exactly; else null.
-
-    For jobs that have no state-to-region table at hand; the jobs that read
-    ``state_regions`` join it instead.
-    """
-    pairs = []
-    for region, states in CENSUS_REGIONS.items():
-        for state in states:
-            pairs += [F.lit(state), F.lit(region)]
-    return F.try_element_at(F.create_map(*pairs), as_col(col))

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from metroscope.functions import (bucket_floor, census_region, clean_city, clean_state, finite, name_key,
+from metroscope.functions import (bucket_floor, clean_city, clean_state, finite, name_key,
                                   parse_number, parse_quarter, split_place, strip_text, years_between)
 
 
@@ -61,11 +61,6 @@ def test_split_place_and_years(spark):
     assert d.select(years_between("a", "b")).first()[0] == pytest.approx(1461 / 365.25)
 
 
-def test_census_region(spark):
-    df = spark.createDataFrame([("DC",), ("NY",), ("ny",), ("PR",), (None,)], "s string")
-    assert [r[0] for r in df.select(census_region("s")).collect()] == ["South", "Northeast", None, None, None]
-
-
 def test_csv_round_trip(spark, scratch):
     from pyspark.sql import types as T
 
