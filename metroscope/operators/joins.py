@@ -20,13 +20,25 @@ def stored_side(df: DataFrame) -> DataFrame:
     return store(df, "join-side")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def with_suffixes(left: DataFrame, right: DataFrame, keys: list[str],
+                  suffixes: tuple[str, str] = ("_x", "_y")) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with a suffix on the columns besides ``keys`` that both have."""
+    shared = (set(left.columns) & set(right.columns)) - set(keys)
+    if not shared:
+        return left, right
+    return tuple(df.withColumnsRenamed({c: c + suffix for c in shared})
+                 for df, suffix in zip((left, right), suffixes))
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left",
+                   suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other.
 
     Output: the keys (coalesced for a full join, else the left's), then the
-    left's other columns, then the right's other columns. Every matching pair
-    gives a row.
+    left's other columns, then the right's other columns. Other columns that both
+    sides have get the ``suffixes``. Every matching pair gives a row.
     """
+    left, right = with_suffixes(left, right, keys, suffixes)
     renamed = right.select(*[F.col(k).alias(f"__right_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"__right_{k}"]) for k in keys]

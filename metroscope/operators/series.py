@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,11 +12,9 @@ def change_vs_lag(df: DataFrame, keys: list[str], period: str, value: str, lag:
 
     ``period`` is a consecutive integer (e.g. year * 4 + quarter), so gaps are
     never skipped over. Null when the earlier period is absent or its value
-    is 0; null keys match each other. Computed as an equi-join on (keys, period) rather than a window,
-    so a key with a long history is spread over many tasks.
+    is 0; null keys match each other. ``df`` has one row per key and period, so a
+    key's window is as short as its history, and the input is read once.
     """
-    keyed = df.withColumn("_gk", F.struct(*[F.col(k) for k in keys]))
-    earlier = keyed.select("_gk", (F.col(period) + lag).alias(period), F.col(value).alias("_prev"))
-    joined = keyed.join(earlier, ["_gk", period], "left")
-    change = F.try_divide(F.col(value), F.nullif(F.col("_prev"), F.lit(0.0))) - 1
-    return joined.withColumn(out_col, change).drop("_prev", "_gk").select(*df.columns, out_col)
+    earlier = F.max(value).over(Window.partitionBy(*keys).orderBy(period).rangeBetween(-lag, -lag))
+    change = F.try_divide(F.col(value), F.nullif(earlier, F.lit(0.0))) - 1
+    return df.select("*", change.alias(out_col))

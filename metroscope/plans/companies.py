@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroscope.functions.numbers import finite, is_missing_text, parse_number
 from metroscope.functions.places import clean_city, clean_state, name_key, strip_text
-from metroscope.operators.joins import stack_by_name
+from metroscope.operators.joins import stack_by_name, with_suffixes
 from metroscope.plans.incremental import store_for, upsert_changed
 from metroscope.session import default_output_dir
 from metroscope.sources.files import write_table
@@ -153,6 +153,73 @@ def current_business_status_from(feed: DataFrame) -> DataFrame:
                       F.lower(strip_text("_v.status")).alias("status"), "_v.updated_at", "versions", "first_seen")
 
 
+def business_status_history_from(feed: DataFrame) -> DataFrame:
+    """Periods of equal status per business, from its first row on until the next period.
+
+    A period starts where the status differs from the row before. Everything
+    follows from row numbers in one order per business, so the feed is shuffled once.
+    """
+    mine = Window.partitionBy("business_id")
+    rows = feed.select("business_id", F.lower(strip_text("status")).alias("status"),
+                       F.col("updated_at").alias("valid_from"))
+    in_time = mine.orderBy("valid_from", "status")
+    numbered = rows.select("*", F.row_number().over(in_time).alias("_at"), F.count("*").over(mine).alias("_rows"),
+                           F.lag("status").over(in_time).alias("_before"))
+    starts = numbered.where((F.col("_at") == 1) | ~F.col("status").eqNullSafe(F.col("_before")))
+    following = mine.orderBy("_at")
+    until = F.coalesce(F.lead("_at").over(following), F.col("_rows") + 1)
+    return starts.select("business_id", "status", "valid_from", F.lead("valid_from").over(following).alias("valid_to"),
+                         (until - F.col("_at")).cast("long").alias("versions"))
+
+
+def newest_businesses(feed: DataFrame, columns: list[str]) -> DataFrame:
+    """``business_id`` and ``columns`` of each business's newest row."""
+    newest = feed.groupBy("business_id").agg(F.max_by(F.struct(*columns), "updated_at").alias("_v"))
+    return newest.select("business_id", "_v.*")
+
+
+def unique_companies_from(sources: dict[str, DataFrame]) -> DataFrame:
+    """One row per company: rows of any source with equal name, city and state keys are one.
+
+    A row without a full key is a company of its own. Values come from the first
+    row that has them, by source and then id.
+    """
+    current = {**sources,
+               "businesses_active": newest_businesses(sources["businesses_active"],
+                                                      ["business_name", "city", "state", "founded", "industry"])
+               .withColumnRenamed("business_name", "name"),
+               "company_directory": sources["company_directory"].dropDuplicates(["record_id"])}
+    stacked = stack_companies(current, with_source=True)
+    order = F.array_position(F.array(*[F.lit(s) for s in SOURCES]), F.col("source"))
+    rows = with_clean_keys(stacked).select(
+        order.alias("nth"), F.coalesce("company_id", "business_id", "record_id").alias("source_id"), "source", "name",
+        name_key("name").alias("name_key"), "city", "state", parse_number("founded").alias("founded"), "industry", "size")
+    whole = F.col("name_key").isNotNull() & F.col("city").isNotNull() & F.col("state").isNotNull()
+    rows = rows.withColumn("alone", F.when(~whole, F.struct("nth", "source_id")))
+    first = lambda *cols: F.min(F.struct("nth", "source_id", *cols))
+    known = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("nth", "source_id", c)))[c].alias(c)
+    found = rows.groupBy("name_key", "city", "state", "alone").agg(
+        first("source", "name").alias("_first"), known("founded"), known("industry"), known("size"),
+        F.sort_array(F.collect_set("source")).alias("sources"), F.count("*").alias("rows"))
+    return found.select("_first.source", "_first.source_id", "_first.name", "city", "state", "founded", "industry",
+                        "size", "sources", "rows")
+
+
+def major_companies_with_directory_from(major: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every large company beside each directory listing with its name, city and state.
+
+    Columns of both sources carry the suffixes _x (company) and _y (listing).
+    """
+    keys = ["name_key", "city", "state"]
+    left = with_clean_keys(major.withColumn("name_key", name_key("name")))
+    right = with_clean_keys(directory.dropDuplicates(["record_id"]).withColumnRenamed("locality", "city")
+                            .withColumn("name_key", name_key("name")).withColumn("founded", F.nanvl("founded", F.lit(None))))
+    left, right = with_suffixes(left, right, keys)
+    return left.join(right, keys, "left").select(
+        "company_id", "city", "state", "name_x", "founded_x", "size_x", "industry_x", "employees", "website", "record_id",
+        "name_y", "founded_y", "size_y", "industry_y", "domain", "country", "employee_estimate", "listed_at", "ingested_at")
+
+
 def approx_companies_per_city_from(directory: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct company names per cleaned city and state (mergeable sketch)."""
     rows = directory.where(F.col("locality").isNotNull()).select(
@@ -211,6 +278,25 @@ def current_business_status(spark: SparkSession, data_dir: str, store: str | Non
     return upsert_changed(spark, store, current, ["business_id"])
 
 
+def business_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which status each business had from when to when; written and returned."""
+    out_dir = out_dir or default_output_dir(spark, "business_status_history")
+    return write_table(business_status_history_from(read_table(spark, data_dir, "businesses_active")),
+                       f"{out_dir}/business_status_history")
+
+
+def unique_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record per company across the three sources; written and returned."""
+    out_dir = out_dir or default_output_dir(spark, "unique_companies")
+    return write_table(unique_companies_from(read_sources(spark, data_dir)), f"{out_dir}/unique_companies")
+
+
+def major_companies_with_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large companies beside their directory listings, to show where the two disagree."""
+    return major_companies_with_directory_from(read_table(spark, data_dir, "companies_major"),
+                                               read_table(spark, data_dir, "company_directory"))
+
+
 def company_size_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw company size labels mapped to canonical bands, with what each mapping recovers."""
     sources = read_sources(spark, data_dir)

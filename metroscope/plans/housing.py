@@ -17,7 +17,7 @@ from metroscope.functions.dates import quarter_index
 from metroscope.functions.places import clean_city, clean_state, split_place, strip_text
 from metroscope.operators.joins import null_safe_join, stored_side
 from metroscope.operators.series import change_vs_lag
-from metroscope.plans.companies import SOURCES, read_sources, stack_companies, with_clean_keys
+from metroscope.plans.companies import SOURCES, newest_businesses, read_sources, stack_companies, with_clean_keys
 from metroscope.plans.prices import clean_price_series_from, name_filled_from
 from metroscope.session import default_output_dir
 from metroscope.sources.files import csv_scan, csv_sink, report_count, store, write_table
@@ -67,6 +67,18 @@ def latest_snapshot_from(combined: DataFrame, per_city: bool = False) -> DataFra
     return keyed.join(latest, ["_gk", "date"]).select(*HOUSING_COLUMNS)
 
 
+def latest_housing_from(hpi: DataFrame, series: DataFrame, clean_keys_first: bool = False) -> DataFrame:
+    """The combined housing rows at the latest date of both sources, with cleaned keys.
+
+    Both sources are cut to that date before they are joined, which gives the
+    same rows, as the date is a join key. ``series`` should be a stored table.
+    """
+    latest = hpi.select("Date").union(series.select("date")).agg(F.max("Date")).first()[0]
+    combined = combined_housing_from(hpi.where(F.col("Date") == F.lit(latest)),
+                                     series.where(F.col("date") == F.lit(latest)), clean_keys_first)
+    return with_clean_keys(combined)
+
+
 def attach_housing(companies: DataFrame, housing: DataFrame) -> DataFrame:
     """Left-join company rows to housing rows on cleaned city and state, nulls matching.
 
@@ -81,18 +93,18 @@ def companies_with_housing_from(sources: dict[str, DataFrame], hpi: DataFrame, w
                                 mode: str = "latest") -> DataFrame:
     """Every stacked company with its city's housing rows at the chosen snapshot.
 
-    The combined housing table is stored once (the latest-date subquery and
-    the snapshot both read it), and so is the snapshot (so that Spark
-    knows its size for the join).
+    The snapshot is stored, so that Spark knows its size for the join.
 
     ``mode``: 'latest' (one table-wide latest date), 'per_city' (each city's
     own latest date) or 'clean_keys_first' (keys cleaned before the index and
     series are joined, then the table-wide latest date).
     """
-    series = clean_price_series_from(name_filled_from(wide))
-    combined = store(combined_housing_from(hpi, series, clean_keys_first=(mode == "clean_keys_first")),
-                     "combined-housing")
-    snapshot = store(latest_snapshot_from(combined, per_city=(mode == "per_city")), "housing-snapshot")
+    series = store(clean_price_series_from(name_filled_from(wide)), "price-series")
+    if mode == "per_city":
+        snapshot = latest_snapshot_from(store(combined_housing_from(hpi, series), "combined-housing"), per_city=True)
+    else:
+        snapshot = latest_housing_from(hpi, series, clean_keys_first=(mode == "clean_keys_first"))
+    snapshot = store(snapshot, "housing-snapshot")
     companies = with_clean_keys(stack_companies(sources))
     return attach_housing(companies, snapshot)
 
@@ -124,6 +136,24 @@ def hpi_year_over_year_from(hpi: DataFrame) -> DataFrame:
     return yoy.select("city", "state", "date", "hpi_index", "hpi_yoy")
 
 
+def index_at_registration_from(feed: DataFrame, hpi: DataFrame) -> DataFrame:
+    """Per business: its city's index when it registered, and the change since.
+
+    A city's index history (one value per quarter) is one array, so each business
+    joins one row and looks its date up there; a hot city needs no wide window.
+    """
+    history = city_daily_index(hpi).groupBy("city", "state").agg(
+        F.collect_list(F.struct("date", "hpi_index")).alias("_history"))
+    businesses = with_clean_keys(newest_businesses(feed, ["city", "state", "registered_on"]))
+    joined = businesses.join(stored_side(history), ["city", "state"], "left")
+    then = F.array_max(F.filter("_history", lambda x: x["date"] <= F.col("registered_on")))
+    found = joined.select("business_id", "city", "state", "registered_on", then.alias("_then"),
+                          F.array_max("_history").getField("hpi_index").alias("index_now"))
+    change = 100 * (F.try_divide(F.col("index_now"), F.nullif(F.col("index_then"), F.lit(0.0))) - 1)
+    return found.select("business_id", "city", "state", "registered_on", F.col("_then.date").alias("index_date"),
+                        F.col("_then.hpi_index").alias("index_then"), "index_now").withColumn("pct_change", change)
+
+
 def city_latest_housing_staleness_from(hpi: DataFrame) -> DataFrame:
     """Per cleaned city: its latest index date and how many quarters it trails the newest date.
 
@@ -224,12 +254,12 @@ def combined_housing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_housing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined housing rows at the single latest date, keys cleaned."""
-    return latest_snapshot_from(store(combined_housing(spark, data_dir), "combined-housing"))
+    return latest_housing_from(_hpi(spark, data_dir), store(_series(spark, data_dir), "price-series"))
 
 
 def latest_housing_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined housing rows at each cleaned city's own latest date."""
-    return latest_snapshot_from(combined_housing(spark, data_dir), per_city=True)
+    return latest_snapshot_from(store(combined_housing(spark, data_dir), "combined-housing"), per_city=True)
 
 
 def _merge_job(spark: SparkSession, data_dir: str, mode: str, job: str, out_dir: str | None) -> DataFrame:
@@ -267,6 +297,11 @@ def city_latest_housing_staleness(spark: SparkSession, data_dir: str) -> DataFra
     return city_latest_housing_staleness_from(_hpi(spark, data_dir))
 
 
+def housing_index_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """House price index of every business's city when it registered and now."""
+    return index_at_registration_from(read_table(spark, data_dir, "businesses_active"), _hpi(spark, data_dir))
+
+
 def hpi_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly year-over-year index change per city."""
     return hpi_year_over_year_from(_hpi(spark, data_dir))

@@ -17,6 +17,8 @@ from metroscope.functions.numbers import bucket_floor, parse_number
 from metroscope.operators.ranking import prefix_sum, sequential_rank
 from metroscope.operators.reshape import zero_filled_grid
 from metroscope.operators.stats import approx_quantiles, box_whiskers, exact_quantiles, value_counts
+from metroscope.plans.companies import read_sources, size_band
+from metroscope.plans.housing import companies_with_housing_from
 from metroscope.session import default_output_dir
 from metroscope.sources.files import report_count, store, write_table
 from metroscope.sources.tables import read_table
@@ -60,9 +62,8 @@ def size_cost_counts_from(company_housing: DataFrame, bands=SIZE_BANDS) -> DataF
     return zero_filled_grid(counts, "hpi_bin", "size", "companies", list(bands))
 
 
-def size_cost_shares_from(company_housing: DataFrame, bands=SIZE_BANDS) -> DataFrame:
-    """Percent of each size band's companies in each bracket, with the band's position."""
-    grid = size_cost_counts_from(company_housing, bands)
+def size_cost_shares_from(grid: DataFrame, bands=SIZE_BANDS) -> DataFrame:
+    """Percent of each size band's companies in each bracket of a stored grid of counts."""
     totals = grid.groupBy("size").agg(F.sum("companies").alias("_total"))
     order = F.array(*[F.lit(b) for b in bands])
     return grid.join(F.broadcast(totals), "size").select(
@@ -150,8 +151,6 @@ def _regions(spark, data_dir):
 
 def founding_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative companies by founding year over the company-housing merge."""
-    from metroscope.plans.companies import read_sources
-    from metroscope.plans.housing import companies_with_housing_from
     merged = companies_with_housing_from(read_sources(spark, data_dir), read_table(spark, data_dir, "house_price_index"),
                                          read_table(spark, data_dir, "region_prices"))
     return founding_curve_from(merged)
@@ -169,7 +168,12 @@ def size_cost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_cost_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each size band per 50-point index bracket."""
-    return size_cost_shares_from(_company_housing(spark, data_dir))
+    return size_cost_shares_from(store(size_cost_counts(spark, data_dir), "size-cost-counts"))
+
+
+def size_cost_counts_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and cost grid over canonical size bands, whatever spelling a company's size has."""
+    return size_cost_counts_from(_company_housing(spark, data_dir).withColumn("size", size_band("size")))
 
 
 def region_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +203,6 @@ def company_housing_report(spark: SparkSession, data_dir: str, out_dir: str | No
     other charts read the matched company-housing table. Every output is
     written under ``out_dir``; returns the merged table.
     """
-    from metroscope.plans.companies import read_sources
-    from metroscope.plans.housing import companies_with_housing_from
     out_dir = out_dir or default_output_dir(spark, "company_housing_report")
     merged = write_table(companies_with_housing_from(read_sources(spark, data_dir),
                                                      read_table(spark, data_dir, "house_price_index"),
@@ -210,8 +212,8 @@ def company_housing_report(spark: SparkSession, data_dir: str, out_dir: str | No
     ch, regions = _company_housing(spark, data_dir), _regions(spark, data_dir)
     write_table(founding_curve_from(merged), f"{out_dir}/founding_curve", order_by=["founded"])
     write_table(growth_segments_from(ch), f"{out_dir}/growth_segments")
-    write_table(size_cost_counts_from(ch), f"{out_dir}/size_cost_counts")
-    write_table(size_cost_shares_from(ch), f"{out_dir}/size_cost_shares")
+    grid = write_table(size_cost_counts_from(ch), f"{out_dir}/size_cost_counts")
+    write_table(size_cost_shares_from(grid), f"{out_dir}/size_cost_shares")
     counts, stats = region_box_figures(ch, regions)
     stats = store(stats, "region-box-stats")  # read by both tables below
     write_table(box_stats_table(stats), f"{out_dir}/region_box_stats", order_by=["position"])
