@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from metroscope.functions.dates import quarter_index
-from metroscope.functions.numbers import parse_number
+from metroscope.functions.dates import parse_quarter, quarter_index
+from metroscope.functions.numbers import finite, parse_number
 from metroscope.functions.places import clean_city, clean_state, split_place
 from metroscope.operators.joins import stored_side
 from metroscope.operators.series import change_vs_lag
@@ -26,9 +27,8 @@ from metroscope.plans.housing import metro_quarterly_index_from
 from metroscope.plans.prices import quarterly_price_levels_from
 from metroscope.plans.scoring import METRICS, rank_by_correlation_from, rank_desc, SCALED, scorecard_from
 from metroscope.session import default_output_dir
-from metroscope.sources.files import report_count, write_table
-from metroscope.sources.tables import read_table
-
+from metroscope.sources.files import csv_scan, report_count, typed, write_table
+from metroscope.sources.tables import TABLE_SCHEMAS, read_table
 
 
 def company_metros(sources: dict[str, DataFrame], crosswalk: DataFrame) -> DataFrame:
@@ -74,16 +74,18 @@ def metro_firm_formation_from(sources: dict[str, DataFrame], crosswalk: DataFram
     return grown.select("cbsa_code", "year", "firms", "industry_count", "top_industry_share", "firms_founded_yoy")
 
 
-def metro_price_quarterly_from(wide: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def metro_price_quarterly_from(wide: DataFrame, crosswalk: DataFrame, full_names_only: bool = False) -> DataFrame:
     """Quarterly price level and growth per metro from its metro-type regions.
 
     A metro-type region carries its principal city's name, so the name's
     cleaned city and state find the metro through the crosswalk's principal
-    cities.
+    cities. A name without a state takes the region's StateName, or with
+    ``full_names_only`` finds no metro.
     """
     city, state = split_place("RegionName")
-    regions = wide.where(F.col("RegionType") == "msa").select(
-        "RegionID", clean_city(city).alias("city"), clean_state(F.coalesce(state, F.col("StateName"))).alias("state"))
+    wide = wide.where(F.col("RegionType") == "msa")
+    state = state if full_names_only else F.coalesce(state, F.col("StateName"))
+    regions = wide.select("RegionID", clean_city(city).alias("city"), clean_state(state).alias("state"))
     principal = crosswalk.where(F.col("is_principal")).select(
         clean_city("city").alias("city"), clean_state("state").alias("state"), "cbsa_code").distinct()
     region_metro = regions.join(principal, ["city", "state"]).select("RegionID", "cbsa_code")
@@ -121,6 +123,54 @@ def build_metro_panel_from(sources: dict[str, DataFrame], hpi: DataFrame, wide:
                         *[F.col(m).cast("double").alias(m) for m in METRICS])
 
 
+def _metric_rows(rows: DataFrame, metrics: dict[str, str], side: str) -> DataFrame:
+    """One row per metro, quarter and known metric; ``metrics`` maps metric names to columns."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), finite(c).alias(side)) for m, c in metrics.items()])
+    return rows.select("cbsa_code", "yq", F.inline(pairs)).where(F.col(side).isNotNull())
+
+
+def panel_reconciliation_from(sources: dict[str, DataFrame], hpi: DataFrame, wide: DataFrame, crosswalk: DataFrame,
+                              delivered: DataFrame) -> DataFrame:
+    """Every metric of a metro and quarter as assembled from raw tables and as delivered.
+
+    Both panels become long and meet in one aggregation, so a value that only one of them has stays.
+    """
+    label = F.concat(F.col("year").cast("string"), F.lit("Q"), F.col("quarter").cast("string"))
+    dated = lambda df: df.where(F.col("year").between(1000, 9999)).withColumn("yq", label)
+    firms = metro_firm_formation_from(sources, crosswalk).withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(4))))
+    parts = [(firms, {"firms_founded_yoy": "firms_founded_yoy", "industry_count_new": "industry_count",
+                      "top_industry_share_new": "top_industry_share"}),
+             (metro_quarterly_index_from(hpi, crosswalk), {"fhfa_index": "fhfa_index", "fhfa_yoy": "fhfa_yoy"}),
+             (metro_price_quarterly_from(wide, crosswalk, full_names_only=True),
+              {"zillow_price_q": "zillow_price_q", "zillow_yoy": "zillow_yoy"})]
+    rows = _metric_rows(delivered, {m: m for m in METRICS}, "delivered")
+    for part, metrics in parts:
+        rows = rows.unionByName(_metric_rows(dated(part), metrics, "assembled"), allowMissingColumns=True)
+    both = rows.groupBy("cbsa_code", "yq", "metric").agg(F.max("assembled").alias("assembled"),
+                                                         F.max("delivered").alias("delivered"))
+    return both.withColumn("difference", F.col("assembled") - F.col("delivered"))
+
+
+def panel_from_csv(spark: SparkSession, paths: list[str], out_dir: str | None = None) -> DataFrame:
+    """Quarterly panel deliveries, one CSV file or folder per path, as one written table.
+
+    Files may differ in columns and their order; what a file lacks is null. ``date`` is
+    the file's own date column or, in files without one, the first day of the quarter.
+    """
+    out_dir = out_dir or default_output_dir(spark, "panel_from_csv")
+    fields = TABLE_SCHEMAS["metro_quarterly"].fields
+    schema = T.StructType([*fields[:4], T.StructField("date", T.DateType()), *fields[4:]])
+    panel = None
+    for path in paths:
+        text = csv_scan(spark, path)
+        rows = typed(text, schema)
+        if "date" not in text.columns:
+            rows = rows.withColumn("date", parse_quarter("yq")[2])
+        panel = rows if panel is None else panel.unionByName(rows)
+    numbers = {m: F.when(~F.isnan(m), F.col(m)) for m in METRICS}
+    return write_table(panel.withColumns(numbers), f"{out_dir}/metro_panel")
+
+
 def _raw(spark: SparkSession, data_dir: str):
     return (read_sources(spark, data_dir), read_table(spark, data_dir, "house_price_index"),
             read_table(spark, data_dir, "region_prices"), read_table(spark, data_dir, "metro_cities"))
@@ -145,6 +195,11 @@ def metro_price_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.select("cbsa_code", "year", "quarter", "zillow_price_q", "zillow_yoy")
 
 
+def metro_panel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the panel assembled from raw tables with the delivered one, metric by metric."""
+    return panel_reconciliation_from(*_raw(spark, data_dir), read_table(spark, data_dir, "metro_quarterly"))
+
+
 def build_metro_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the metro-quarter panel from raw tables; written and returned."""
     out_dir = out_dir or default_output_dir(spark, "build_metro_panel")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroscope.functions.dates import quarter_sort_key
@@ -21,7 +21,7 @@ from metroscope.operators.ranking import competition_rank, sequential_rank
 from metroscope.operators.scaling import minmax_scale, zscore_scale
 from metroscope.operators.stats import group_corr
 from metroscope.session import default_output_dir
-from metroscope.sources.files import report_count, write_table
+from metroscope.sources.files import report_count, store, write_table
 from metroscope.sources.tables import read_table
 
 log = logging.getLogger("metroscope")
@@ -55,6 +55,12 @@ def panel_rows(panel: DataFrame, min_year: int = 2010) -> DataFrame:
     return panel.where(F.col("year") >= min_year).select("cbsa_code", "metro_name", "year", "yq", *metrics)
 
 
+def _first_name() -> Column:
+    """The earliest row that has a name, as a struct that holds it."""
+    return F.min(F.when(F.col("metro_name").isNotNull(),
+                        F.struct("year", quarter_sort_key("yq").alias("q"), "metro_name")))
+
+
 def metro_metrics_from(panel: DataFrame, min_year: int = 2010) -> DataFrame:
     """One row per metro: the mean of each metric and the metro's name.
 
@@ -63,9 +69,7 @@ def metro_metrics_from(panel: DataFrame, min_year: int = 2010) -> DataFrame:
     aggregation; partial aggregates are combined per metro.
     """
     rows = panel_rows(panel, min_year)
-    first_name = F.min(F.when(F.col("metro_name").isNotNull(),
-                              F.struct("year", quarter_sort_key("yq").alias("q"), "metro_name")))
-    metro = rows.groupBy("cbsa_code").agg(*[F.avg(c).alias(c) for c in METRICS], first_name.alias("_first"))
+    metro = rows.groupBy("cbsa_code").agg(*[F.avg(c).alias(c) for c in METRICS], _first_name().alias("_first"))
     return (metro.select("cbsa_code", *METRICS, F.col("_first.metro_name").alias("metro_name"))
             .dropna(how="all", subset=METRICS))
 
@@ -147,6 +151,29 @@ def rank_by_correlation_from(scored: DataFrame) -> DataFrame:
         "rank", "metro_name", "firm_housing_corr", "industry_diversity_n", "composite_score")
 
 
+def rank_history_from(panel: DataFrame, min_year: int = 2010, constant: float = 0.5,
+                      weights=EQUAL_WEIGHTS) -> DataFrame:
+    """Metros scored and ranked within every year, with the places moved since the year before.
+
+    Means, scaling bounds and ranks are those of the year alone. A component that
+    is equal for all metros of a year counts as ``constant``.
+    """
+    yearly = panel_rows(panel, min_year).groupBy("cbsa_code", "year").agg(
+        *[F.avg(c).alias(c) for c in METRICS], _first_name().alias("_first"))
+    name = F.min("_first").over(Window.partitionBy("cbsa_code")).getField("metro_name")
+    yearly = store(with_components(yearly.withColumn("metro_name", name).drop("_first")
+                                   .dropna(how="all", subset=METRICS)),
+                   "yearly-metros")
+    scored = (minmax_scale(yearly, COMPONENTS, constant=constant, group_cols=["year"])
+              .withColumn("composite_score", weighted_score(weights)).where("composite_score is not null"))
+    order = [F.round("composite_score", SCORE_DECIMALS).desc(), F.col("cbsa_code").asc()]
+    ranked = sequential_rank(scored, order, "rank", group_cols=["year"])
+    before = F.max("rank").over(Window.partitionBy("cbsa_code").orderBy("year").rangeBetween(-1, -1))
+    return ranked.withColumn("previous_rank", before).select(
+        "year", "rank", "cbsa_code", "metro_name", "composite_score", "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
+
+
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metro_quarterly")
 
@@ -221,6 +248,12 @@ def metro_opportunity_report(spark: SparkSession, data_dir: str, min_year: int =
     return card
 
 
+def metro_rank_history(spark: SparkSession, data_dir: str, min_year: int = 2010,
+                       constant: float = 0.5) -> DataFrame:
+    """Each year's opportunity ranking and how every metro moved since the year before."""
+    return rank_history_from(_panel(spark, data_dir), min_year, constant)
+
+
 def metro_rank_by_zscore(spark: SparkSession, data_dir: str, min_year: int = 2010,
                          weights=EQUAL_WEIGHTS) -> DataFrame:
     """Opportunity ranking with z-scored instead of min-max scaled components."""

@@ -16,8 +16,8 @@ log = logging.getLogger("metroscope")
 
 # Tokens the CSV reader turns into null besides empty fields.
 CSV_NULL_TOKENS = MISSING_TOKENS
-# Decimal numbers as CSV files hold them, with or without an exponent.
-NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Numbers as CSV files hold them: decimal, with or without an exponent, or infinite.
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|Infinity)\z"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -34,14 +34,18 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     text = trim_headers(reader.option("ignoreLeadingWhiteSpace", False)
                         .option("ignoreTrailingWhiteSpace", False).csv(path))
     known = lambda name: F.when(~F.col(f"`{name}`").isin(CSV_NULL_TOKENS), F.col(f"`{name}`"))
-    if schema is None:
-        return text.select(*[known(c).alias(c) for c in text.columns])
+    rows = text.select(*[known(c).alias(c) for c in text.columns])
+    return rows if schema is None else typed(rows, schema)
+
+
+def typed(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns as the columns of ``schema``; see ``csv_scan``."""
     cols = []
     for field in schema.fields:
         if field.name not in text.columns:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        value = known(field.name)
+        value = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.NumericType):
             value = F.when(strip_text(value).rlike(NUMBER), strip_text(value))
         cols.append((value if isinstance(field.dataType, T.StringType) else strip_text(value).try_cast(field.dataType))
