@@ -1,57 +1,35 @@
 """Always-current latest index value per city from a stream of index rows.
 
-Rows arrive in any order, with repeats and late rows. Per cleaned city and
-state the state holds the latest date seen, the distinct raw rows at that
-date (a handful of spellings) and the count of rows received. A row for an
-earlier date only adds to the count. The state is small per key, so the
-operator is a grouped pandas function with state, run on the executors.
+Rows arrive in any order, with repeats and late rows. One built-in running
+aggregate per cleaned city and state keeps the distinct index rows (one per
+quarter and spelling, so the calendar bounds them) and the count of rows
+received. A late row for an earlier date never replaces a later one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from metroscope.functions.places import clean_city, clean_state
 from metroscope.plans.incremental import store_for
 from metroscope.sources.tables import TABLE_SCHEMAS, table_path
 from metroscope.streaming.changelog import batch_writer, compact, current_view, run_available, stream_reader
 
-OUTPUT_SCHEMA = "city string, state string, latest_date date, hpi_index double, rows_seen long"
-STATE_SCHEMA = ("latest_date date, rows_seen long, raw_cities array<string>, raw_states array<string>, "
-                "values array<double>")
-
-
-def _merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        latest, seen, cities, states, values = state.get
-        at_latest = set(zip(cities, states, values))
-    else:
-        latest, seen, at_latest = None, 0, set()
-    for pdf in batches:
-        seen += len(pdf)
-        top = pdf["Date"].max()
-        if latest is None or top > latest:
-            latest, at_latest = top, set()
-        rows = pdf[pdf["Date"] == latest]
-        at_latest.update(zip(rows["raw_city"], rows["raw_state"], rows["hpi_index"]))
-    distinct = sorted(at_latest, key=lambda r: (str(r[0]), str(r[1]), r[2]))
-    state.update((latest, seen, [r[0] for r in distinct], [r[1] for r in distinct], [r[2] for r in distinct]))
-    mean = sum(r[2] for r in distinct) / len(distinct)
-    yield pd.DataFrame({"city": [key[0]], "state": [key[1]], "latest_date": [latest], "hpi_index": [mean],
-                        "rows_seen": [seen]})
-
 
 def hpi_latest_stream(rows: DataFrame) -> DataFrame:
+    """Streaming aggregate: latest date, mean of its distinct rows, and rows received per city."""
     usable = rows.where(F.col("hpi_index").isNotNull() & F.col("City").isNotNull())
     keyed = usable.select(clean_city("City").alias("city"), clean_state("State").alias("state"),
-                          F.col("City").alias("raw_city"), F.col("State").alias("raw_state"), "Date", "hpi_index")
-    return keyed.groupBy("city", "state").applyInPandasWithState(
-        _merge, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+                          F.struct("Date", F.col("City").alias("raw_city"), F.col("State").alias("raw_state"),
+                                   "hpi_index").alias("reading"))
+    seen = keyed.groupBy("city", "state").agg(F.sort_array(F.collect_set("reading")).alias("_readings"),
+                                              F.count("*").alias("rows_seen"))
+    latest = F.element_at("_readings", -1)["Date"]
+    newest = F.filter("_readings", lambda r: r["Date"] == latest)
+    total = F.aggregate(newest, F.lit(0.0), lambda acc, r: acc + r["hpi_index"])
+    return seen.select("city", "state", latest.alias("latest_date"), (total / F.size(newest)).alias("hpi_index"),
+                       "rows_seen")
 
 
 def run_hpi_latest(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None,

@@ -7,18 +7,7 @@ import pytest
 from metroscope.operators.joins import null_safe_join
 from metroscope.operators.series import change_vs_lag
 from metroscope.plans import companies, forecast, housing, panel, scoring, summaries
-from tests.tables import panel_row, write_tables
-
-DAY = lambda n: datetime.datetime(2024, 1, n)
-
-
-def business(number, status="active", day=1, name="Alder Co", city="Alder", state="TX", founded=None, industry=None,
-             registered=None):
-    return (number, name, city, state, founded, industry, None, status, registered, DAY(day), None)
-
-
-def listing(number, name, city, founded=None, industry=None, size=None):
-    return (number, name, None, founded, industry, size, city, "tx", "united states", 5, DAY(1), DAY(2))
+from tests.tables import DAY, business, listing, panel_row, write_tables
 
 
 def test_clashing_columns_get_suffixes(spark):
