@@ -35,6 +35,7 @@ SENSITIVE_PARTS = {"password": 3.0, "passwd": 3.0, "passphrase": 3.0, "pwd": 2.5
                    "token": 2.5, "apikey": 3.0, "credential": 2.5, "private": 2.0, "auth": 1.5,
                    "access": 1.0, "key": 1.5}
 SENSITIVE = re.compile("(?ai:" + "|".join(SENSITIVE_PARTS) + "|api_key)")
+PRIVATE_KEY = re.compile("-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*\Z")
 MIN_SCORE = 4.5
 MIN_LITERAL = 8
@@ -47,12 +48,23 @@ def _sensitivity(name: str) -> float:
     return sum(weight for part, weight in SENSITIVE_PARTS.items() if part in plain)
 
 
+def _entropy(value: str) -> float:
+    """Bits per character."""
+    n = len(value)
+    return -sum(c / n * math.log2(c / n) for c in Counter(value).values())
+
+
 def _randomness(value: str) -> float:
-    """Bits per character, plus one for each of digits and mixed case."""
-    counts, n = Counter(value), len(value)
-    entropy = -sum(c / n * math.log2(c / n) for c in counts.values())
+    """Bits per character, plus one for each of digits and mixed case.
+
+    Of several words the most random one counts, or the bits per character of
+    them all: a passphrase is a secret though each of its words is plain.
+    """
+    words = value.split()
+    if len(words) > 1:
+        return max(_entropy(value), *map(_randomness, words))
     mixed = value.lower() != value and value.upper() != value
-    return entropy + any(c.isdigit() for c in value) + mixed
+    return _entropy(value) + any(c.isdigit() for c in value) + mixed
 
 
 def base_spans(text: str) -> list[Span]:
@@ -65,7 +77,10 @@ def base_spans(text: str) -> list[Span]:
 
 
 def literal_spans(text: str) -> list[Span]:
-    """Literals that reach a sensitive name, directly or through other names."""
+    """Literals that reach a sensitive name, directly or through other names.
+
+    Quoted literals may hold white space. Private keys in PEM form count under any name.
+    """
     if not SENSITIVE.search(text):
         return []
     literals: dict[str, list[Span]] = {}
@@ -76,8 +91,10 @@ def literal_spans(text: str) -> list[Span]:
         weight = _sensitivity(name)
         if group == "bare" and IDENTIFIER.match(value) and value in literals:
             reached = literals[value]
-        elif len(value) >= MIN_LITERAL and not any(c.isspace() for c in value):
+        elif len(value) >= MIN_LITERAL and not value.isspace():
             reached = [span]
+            if PRIVATE_KEY.search(value):
+                weight = math.inf
         else:
             literals.pop(name, None)
             continue
