@@ -26,10 +26,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-#: Name, operator and right side (quoted literal, name or bare value) of an assignment.
-PAIR = re.compile(r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,80})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
-                  r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'"""
-                  r"""|(?P<bare>[A-Za-z0-9_+/.=-]{1,4096}))""")
+#: Name, operator and right side (quoted literal, name or bare value) of an assignment, each of any
+#: length. Names are only tried where they begin and runs are taken whole, so the time is linear.
+PAIR = re.compile(r"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?"""
+                  r"""[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+"""
+                  r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[A-Za-z0-9_+/.=-]++))""")
 #: Parts of names that hold credentials, with their weight.
 SENSITIVE_PARTS = {"password": 3.0, "passwd": 3.0, "passphrase": 3.0, "pwd": 2.5, "secret": 3.0,
                    "token": 2.5, "apikey": 3.0, "credential": 2.5, "private": 2.0, "auth": 1.5,
@@ -76,19 +77,15 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def literal_spans(text: str) -> list[Span]:
-    """Literals that reach a sensitive name, directly or through other names.
-
-    Quoted literals may hold white space. Private keys in PEM form count under any name.
-    """
-    if not SENSITIVE.search(text):
-        return []
+def _score_literals(text: str, at: int, scores: dict[Span, float]) -> None:
+    """Note the weight of the names that reach each literal of ``text``, which starts at ``at``."""
     literals: dict[str, list[Span]] = {}
-    scores: dict[Span, float] = {}
     for m in PAIR.finditer(text):
         name, group = m["name"], m.lastgroup
-        value, span = m[group], (m.start(group), 3, m.end(group))
+        value, span = m[group], (at + m.start(group), 3, at + m.end(group))
         weight = _sensitivity(name)
+        if group != "bare" and SENSITIVE.search(value):
+            _score_literals(value, span[0], scores)
         if group == "bare" and IDENTIFIER.match(value) and value in literals:
             reached = literals[value]
         elif len(value) >= MIN_LITERAL and not value.isspace():
@@ -101,6 +98,18 @@ def literal_spans(text: str) -> list[Span]:
         literals[name] = reached
         for s in reached:
             scores[s] = max(scores.get(s, 0.0), weight)
+
+
+def literal_spans(text: str) -> list[Span]:
+    """Literals that reach a sensitive name, directly or through other names.
+
+    Quoted literals may hold white space, and assignments of their own, which are
+    read too. Private keys in PEM form count under any name.
+    """
+    if not SENSITIVE.search(text):
+        return []
+    scores: dict[Span, float] = {}
+    _score_literals(text, 0, scores)
     return sorted(s for s, weight in scores.items()
                   if weight > 0 and weight + _randomness(text[s[0]:s[2]]) >= MIN_SCORE + 1.5)
 
