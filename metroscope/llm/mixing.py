@@ -84,10 +84,10 @@ def shard_tickets(drawn: DataFrame, levels: int = SHARD_LEVELS, seed: int = 7) -
     quota of each source in each shard; the source's block copies, in another
     permuted order, then fill those quotas.
     """
-    copies = (drawn.select("source", "block", F.explode(F.sequence(
+    copies = (drawn.where("passes > 0 or open > 0")
+              .select("source", "block", F.explode(F.sequence(
                   F.lit(0), (F.col("passes") - F.when(F.col("open") > 0, 0).otherwise(1)).cast("int")))
-                  .alias("pass"))
-              .where("pass >= 0"))
+                  .alias("pass")))
     ranked = copies.withColumn("ticket", F.row_number().over(
         Window.partitionBy("source").orderBy(_order(seed, "block", "pass"), "block", "pass")))
     tree = ranked.select("source", "ticket").withColumn("node", F.lit(0))
@@ -114,7 +114,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: in
     Returns ``doc_id, source, size, source_size, target, taken, shards``. Sizes
     are word counts (null text: 0). ``taken`` counts repeats; a source's taken
     words add up to its rounded target, with the last document drawn cut at the
-    end. ``shards`` lists the shard of each pass. Repeated rows count and are
+    end. ``shards`` lists the shard of each pass that takes words of the document. Repeated rows count and are
     taken one by one; sources of size 0 take nothing; an empty table gives no
     rows. The same rows give the same mix in any order or partitioning.
     """
@@ -144,10 +144,13 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: in
     partly = rows.where(cut).withColumn("open", F.col("open") - F.coalesce(
         F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     extra = F.greatest(F.lit(0), F.least("size", "open"))
+    taken = F.col("passes") * F.col("size") + extra
+    passes = (F.col("passes") + (extra > 0).cast("int")).cast("int")
     return (rows.where(~cut).unionByName(partly)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("passes") * F.col("size") + extra).alias("taken"),
-                    F.coalesce("shards", F.array().cast("array<int>")).alias("shards")))
+                    taken.alias("taken"),
+                    F.when(taken > 0, F.slice("shards", 1, passes))
+                    .otherwise(F.array().cast("array<int>")).alias("shards")))
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: int = MAX_PASSES,
