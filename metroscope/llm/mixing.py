@@ -159,18 +159,20 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passe
 
     Copies are whole documents: a document cut at the end of its source's quota
     is kept if at least half of it was taken. Documents without words are left out.
+    Rows are told apart by id, source and text, so ids may be null or repeated.
     """
-    plan = (mix_plan(docs, weights, max_passes, seed=seed)
-            .where("size > 0").groupBy("doc_id")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    plan = (mix_plan(keyed.select(F.col("_row").alias("doc_id"), "source", "text"), weights, max_passes, seed=seed)
+            .where("size > 0").groupBy(F.col("doc_id").alias("_row"))
             .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"),
                  F.max("shards").alias("_shards"))
             .where("_copies > 0"))
-    return (docs.join(plan, "doc_id")
+    return (keyed.join(plan, "_row")
             .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .withColumn("_shard", F.coalesce(F.get("_shards", F.col("_pass") - 1), F.lit(0)))
-            .withColumn("_spread", F.pmod(_order(seed, "doc_id", "_pass"), F.lit(64)))
+            .withColumn("_spread", F.pmod(_order(seed, "_row", "_pass"), F.lit(64)))
             .repartition("_shard", "_spread")
-            .sortWithinPartitions("_shard", _order(seed + 2, "doc_id", "_pass"))
+            .sortWithinPartitions("_shard", _order(seed + 2, "_row", "_pass"))
             .select(*docs.columns))
 
 

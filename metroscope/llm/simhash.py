@@ -205,10 +205,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3,
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without near-duplicates: of each group only its smallest doc_id stays."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The documents without near-duplicates: of each group only its smallest doc_id stays.
+
+    Groups are made of texts, not of ids, so different texts under one doc_id
+    all stay, as do texts without a doc_id that resemble no other.
+    """
+    row = ["_id", "_text"]
+    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_text": F.xxhash64("text")})
+    groups = near_duplicates(keyed.select(F.col("_text").alias("doc_id"), "text"), shingle_words, max_distance)
+    kept = (keyed.groupBy("_text").agg(F.min("_id").alias("_id"))
+            .join(groups.select(F.col("doc_id").alias("_text"), "component_id").distinct(), "_text")
+            .groupBy("component_id").agg(F.min(F.struct(*row)).alias("row")).select("row.*"))
+    return keyed.join(kept, row, "left_semi").dropDuplicates(row).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
