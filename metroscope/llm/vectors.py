@@ -22,7 +22,7 @@ SEARCH_SHARE = 0.6
 NEIGHBOURS = 10
 #: Vectors of one cell that are compared in one task.
 BLOCK_ROWS = 4_096
-#: Segments of a 64-bit code, codes that a search table holds, and queries that share it.
+#: Segments of a 64-bit code, codes that a search table holds, and queries that one task answers at once.
 SEGMENTS = 4
 TABLE_CODES = 1 << 20
 QUERY_ROWS = 1_024
@@ -81,7 +81,8 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enou
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
-                    centroids: int = CENTROIDS, share: float = SEARCH_SHARE) -> DataFrame:
+                    centroids: int = CENTROIDS, share: float = SEARCH_SHARE,
+                    query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each of ``queries``, both ``(vec_id, embedding)``.
 
     Returns ``query_id, rank, vec_id, score``; score is the Euclidean distance of
@@ -89,11 +90,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     own neighbour. Both halves of all vectors are quantised apart; a query visits
     centroid pairs by summed distance and reranks what they hold. Centroids are
     learned from at most SAMPLE vectors, but every vector is indexed. Large cells
-    are compared in blocks by several tasks, and nothing in them is skipped.
+    are compared in blocks by several tasks, each with about ``query_rows`` of
+    the queries, and nothing in them is skipped.
     """
     spark = vectors.sparkSession
     base = store(usable_vectors(vectors), "vectors")
-    wanted = usable_vectors(queries).dropDuplicates(["vec_id"])
+    wanted = store(usable_vectors(queries).dropDuplicates(["vec_id"]), "vector-queries")
+    parts = max(1, -(-wanted.count() // query_rows))
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = base.orderBy(F.xxhash64(F.lit(1), "vec_id"), "vec_id").limit(SAMPLE).toPandas()
     if not len(sample):
@@ -140,8 +143,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
                 best = np.argsort(scores, kind="stable")[:k]
                 out += [(query_id, i, s) for i, s in zip(ids[best], scores[best]) if s < np.inf]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
-    found = (probes.groupBy("cell", "block")
-             .cogroup(indexed.withColumn("block", block).groupBy("cell", "block"))
+    group = ["cell", "block", "part"]
+    found = (probes.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).groupBy(*group)
+             .cogroup(indexed.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+                                     .alias("part")).groupBy(*group))
              .applyInPandas(rerank, "query_id long, vec_id long, score double"))
     return _best(found, "score", k)
 
