@@ -15,7 +15,7 @@ import re
 import struct
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +44,12 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode("ascii")
 
 
-def warc_record(record_id: int, url: str | None, payload: bytes, refers_to: int | None = None) -> bytes:
+def warc_record(record_id: int | None, url: str | None, payload: bytes, refers_to: int | None = None) -> bytes:
     """A response, or with ``refers_to`` a revisit that keeps only the HTTP header."""
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              f"Content-Length: {len(payload)}\r\n\r\n").encode("ascii")
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"),
-              ("WARC-Record-ID", f"<{ID_PREFIX}{record_id}>"),
+              ("WARC-Record-ID", f"<{ID_PREFIX}{'' if record_id is None else record_id}>"),
               ("WARC-Date", "1970-01-01T00:00:00Z"),
               ("WARC-Target-URI", re.sub(r"\s", "%20", url or "about:blank")),
               ("Content-Type", "application/http; msgtype=response"),
@@ -76,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 
     Of records with equal payloads of at least ``min_revisit_bytes`` bytes the one
     with the smallest page_id is a response and the others revisit it. A null
-    page is an empty payload. A repeated row with the smallest page_id is a
+    page is an empty payload; a page without a page_id is always a response. A repeated row with the smallest page_id is a
     response each time. An empty table gives archives without records.
     """
     bytes_of = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -89,20 +89,20 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
                .select("page_id", "url", "html",
                        F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")))
 
-    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = None
+        frame_batch = lambda found: pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["frame"])
         for batch in batches:
-            rows = [warc_record(int(i), None if pd.isna(u) else u, (h or "").encode("utf-8", "surrogatepass"),
-                                None if pd.isna(r) else int(r))
-                    for i, u, h, r in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"])]
-            if compress is None and rows:
-                raw = _dictionary(rows[:TRAINING_RECORDS])
-                yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_MAGIC, len(raw)) + raw]})
-                compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(raw),
-                                                    write_checksum=True, write_content_size=True).compress
-            for at in range(0, len(rows), 256):
-                yield pd.DataFrame({"frame": [compress(r) for r in rows[at:at + 256]]})
-    (records.mapInPandas(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
+            for at in range(0, batch.num_rows, 256):
+                rows = [warc_record(i, u, (h or "").encode("utf-8", "surrogatepass"), r)
+                        for i, u, h, r in zip(*(column.to_pylist() for column in batch.slice(at, 256).columns))]
+                if compress is None:
+                    raw = _dictionary(rows[:TRAINING_RECORDS])
+                    yield frame_batch([struct.pack("<II", DICTIONARY_MAGIC, len(raw)) + raw])
+                    compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(raw),
+                                                        write_checksum=True, write_content_size=True).compress
+                yield frame_batch([compress(r) for r in rows])
+    (records.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
      .write.option("lineSep", SEPARATOR).text(path))
 
 
@@ -164,50 +164,66 @@ def archive_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     for magic, frame in split_frames(data):
         if magic == DICTIONARY_MAGIC and decompress is None:
             raw = zstandard.decompress(frame) if frame[:4] == struct.pack("<I", FRAME_MAGIC) else frame
-            decompress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw)).decompress
+            decompress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw))
         elif magic == FRAME_MAGIC:
-            decompress = decompress or zstandard.ZstdDecompressor().decompress
-            try:
-                yield parse_record(decompress(frame))
+            decompress = decompress or zstandard.ZstdDecompressor()
+            try:  # not all writers store a frame's content size, so it is read as a stream
+                yield parse_record(decompress.decompressobj().decompress(frame))
             except zstandard.ZstdError as error:
                 raise ArchiveError(f"a record can't be decompressed: {error}") from error
 
 
+RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
+                    ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+                    ("payload", pa.binary())])
+
+
+def _page_of(record_id: str | None) -> int | None:
+    """The page_id that a record id names; null for ids of other writers."""
+    number = (record_id or "").strip("<>").removeprefix(ID_PREFIX)
+    return int(number) if re.fullmatch("-?[0-9]{1,19}", number) else None
+
+
+def _record_row(fields: dict[str, str], block: bytes) -> tuple:
+    """One row of RECORD; only HTTP blocks have a header before the payload."""
+    revisit = fields["warc-type"] == "revisit"
+    http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    size = re.search(rb"(?i)^content-length: *(\d+)", http, re.M)
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if not revisit and (size and len(payload) != int(size[1]) or stated and payload_digest(payload) != stated):
+        raise ArchiveError(f"{fields['warc-record-id']}: its payload differs from its length or digest")
+    return (_page_of(fields["warc-record-id"]), fields.get("warc-target-uri"),
+            int(size[1]) if size else None if revisit else len(payload),
+            stated or (None if revisit else payload_digest(payload)), fields["warc-type"],
+            _page_of(fields.get("warc-refers-to")), None if revisit else payload)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives below ``path``.
 
     Returns ``page_id, url, payload_bytes, payload_digest, record_type, refers_to,
     payload``. Size and digest are those of the full payload also for revisits,
-    whose own payload is null. A response's payload is checked against both; a
-    record that breaks the format fails the read with its reason.
+    whose own payload is null. A payload is checked against its stated size and
+    digest; a record that breaks the format fails the read with its reason. Records
+    of other writers have no page_id, and those without an HTTP header, such as
+    ``warcinfo``, are all payload.
     """
-    schema = ("page_id long, url string, payload_bytes long, payload_digest string, "
-              "record_type string, refers_to long, payload binary")
-
-    def row(fields: dict[str, str], block: bytes) -> tuple:
-        http, _, payload = block.partition(b"\r\n\r\n")
-        size = re.search(rb"(?i)^content-length: *(\d+)", http, re.M)
-        number = lambda name: int(fields[name].strip("<>").removeprefix(ID_PREFIX)) if name in fields else None
-        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-        revisit = fields["warc-type"] == "revisit"
-        if not revisit and (not size or len(payload) != int(size[1]) or payload_digest(payload) != digest):
-            raise ArchiveError(f"{fields['warc-record-id']}: its payload differs from its length or digest")
-        return (number("warc-record-id"), fields.get("warc-target-uri"), int(size[1]), digest,
-                fields["warc-type"], number("warc-refers-to"), None if revisit else payload)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [c.split()[0] for c in schema.split(", ")]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_batch = lambda rows: pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows), RECORD.types)], schema=RECORD)
         for batch in batches:
-            for data in batch["content"]:
+            for data in batch.column(0):
                 rows = []
-                for fields, block in archive_records(bytes(data)):
-                    rows.append(row(fields, block))
+                for record in archive_records(data.as_py()):
+                    rows.append(_record_row(*record))
                     if len(rows) == 256:
-                        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                        yield as_batch(rows)
                         rows = []
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
-    return spark.read.format("binaryFile").load(path).select("content").mapInPandas(run, schema)
+                    yield as_batch(rows)
+    return (spark.read.format("binaryFile").load(path).select("content")
+            .mapInArrow(run, "page_id long, url string, payload_bytes long, payload_digest string, "
+                             "record_type string, refers_to long, payload binary"))
 
 
 def page_archive_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,8 +13,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,17 +131,13 @@ class ChunkEncoder:
         return np.frombuffer(b"".join(out), dtype="<i4")
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
-
-
-@lru_cache(maxsize=2)
-def _token_texts(path: str) -> tuple[list[str], bool]:
-    """Text of every id, and whether decoding just joins them with spaces."""
-    tokenizer = Tokenizer.from_file(path)
+def _decoder(tokenizer: Tokenizer) -> Callable[[list[int]], str]:
+    """Turns ids into text; without a decoder of its own, a vocabulary joins token texts with spaces."""
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
     size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-    return [tokenizer.id_to_token(i) or "" for i in range(size)], tokenizer.decoder is None
+    texts = [tokenizer.id_to_token(i) or "" for i in range(size)]
+    return lambda ids: " ".join([texts[i] for i in ids])
 
 
 def _shipped(spark: SparkSession, path: str) -> str:
@@ -151,43 +146,48 @@ def _shipped(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs(doc_id, text, ...)``; ids as the tokenizer gives them.
 
-    No special tokens are added, and nothing is truncated or padded. Null and
-    empty texts have no ids. ``tokenizer_file`` must drop white space between
-    words, as vocabularies with word ends do.
+    With ``decode`` a column ``decoded`` follows, as ``decode_documents`` gives it. No
+    special tokens are added, and nothing is truncated or padded. Null and empty texts
+    have no ids. ``tokenizer_file`` must drop white space between words, as vocabularies
+    with word ends do.
     """
     name = _shipped(docs.sparkSession, tokenizer_file)
+    schema = docs.select("doc_id", F.array().cast("array<int>").alias("ids"),
+                         *([F.lit("").alias("decoded")] if decode else [])).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(SparkFiles.get(name))
+        encoder = ChunkEncoder(SparkFiles.get(name))  # ends with the task, and its memory with it
+        text_of = _decoder(encoder.tokenizer) if decode else None
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 ids = [encoder.encode(t.as_py()) for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32()))]
+                if decode:
+                    columns.append(pa.array([text_of(x.tolist()) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with a column ``decoded``: the text that the tokenizer gives for ``ids``.
 
-    Special tokens stay in the text. Null and empty id lists give the empty text.
+    Special tokens stay in the text. Null and empty id lists give the empty text. A
+    column that was called ``decoded`` is replaced.
     """
+    encoded = encoded.drop("decoded")
     name = _shipped(encoded.sparkSession, tokenizer_file)
     at = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path = SparkFiles.get(name)
-        texts, plain = _token_texts(path)
-        decode = (lambda ids: " ".join([texts[i] for i in ids])) if plain else (
-            lambda ids: _encoder(path).tokenizer.decode(ids, skip_special_tokens=False))
+        text_of = _decoder(Tokenizer.from_file(SparkFiles.get(name)))
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = [decode(x.values.to_pylist() if x.is_valid else []) for x in part.column(at)]
+                found = [text_of(x.values.to_pylist() if x.is_valid else []) for x in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())],
                                                  [*part.schema.names, "decoded"])
     schema = encoded.select("*", F.lit("").alias("decoded")).schema
@@ -202,7 +202,7 @@ def default_tokenizer() -> str:
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     path = tokenizer_file or default_tokenizer()
-    coded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), path), path)
+    coded = encode_documents(read_table(spark, data_dir, "documents"), path, decode=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),

@@ -161,19 +161,20 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passe
     is kept if at least half of it was taken. Documents without words are left out.
     Rows are told apart by id, source and text, so ids may be null or repeated.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
-    plan = (mix_plan(keyed.select(F.col("_row").alias("doc_id"), "source", "text"), weights, max_passes, seed=seed)
-            .where("size > 0").groupBy(F.col("doc_id").alias("_row"))
-            .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"),
-                 F.max("shards").alias("_shards"))
-            .where("_copies > 0"))
-    return (keyed.join(plan, "_row")
-            .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .withColumn("_shard", F.coalesce(F.get("_shards", F.col("_pass") - 1), F.lit(0)))
-            .withColumn("_spread", F.pmod(_order(seed, "_row", "_pass"), F.lit(64)))
-            .repartition("_shard", "_spread")
-            .sortWithinPartitions("_shard", _order(seed + 2, "_row", "_pass"))
-            .select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "source", "text").alias("row"))
+    plan = (mix_plan(keyed.select(F.col("row").alias("doc_id"), "document.source", "document.text"), weights,
+                     max_passes, seed=seed)
+            .where("size > 0").groupBy(F.col("doc_id").alias("row"))
+            .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"),
+                 F.max("shards").alias("shards"))
+            .where("copies > 0"))
+    return (keyed.join(plan, "row")
+            .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .withColumn("shard", F.coalesce(F.get("shards", F.col("pass") - 1), F.lit(0)))
+            .withColumn("spread", F.pmod(_order(seed, "row", "pass"), F.lit(64)))
+            .repartition("shard", "spread")
+            .sortWithinPartitions("shard", _order(seed + 2, "row", "pass"))
+            .select("document.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

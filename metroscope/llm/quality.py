@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroscope.llm.tables import clean_labels, fold, read_table
+from metroscope.llm.tables import clean_labels, fold, from_texts, read_table
 from metroscope.sources.files import store
 
 FEATURES = 384
@@ -58,10 +59,8 @@ def statistics(text: str | None) -> list[float]:
 
 def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id, x``: the statistics of every row of ``docs(doc_id, text, ...)``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "x": [statistics(t) for t in batch["text"]]})
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, x array<double>")
+    return from_texts(docs, lambda texts: [pa.array([statistics(t) for t in texts], pa.list_(pa.float64()))],
+                      "x array<double>")
 
 
 @dataclass
@@ -186,27 +185,32 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = FOLDS) -> Dat
     measured = store(document_statistics(docs), "quality-statistics")
     model = _fit_measured(measured, labels, folds)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score(np.stack(batch["x"])) if len(batch) else np.zeros(0)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
-    return (measured.mapInPandas(run, "doc_id long, score double")
+            x = batch.column(1).flatten().to_numpy().reshape(-1, N_STATISTICS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(x))], ["doc_id", "score"])
+    return (measured.mapInArrow(run, measured.select("doc_id", F.lit(0.0).alias("score")).schema)
             .select("doc_id", (fold(F.col("doc_id"), folds) == 0).alias("held_out"), "score",
                     (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = KEEP_SCORE,
                         folds: int = FOLDS) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
-    model = _fit_measured(document_statistics(docs), labels, folds)
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns unchanged.
+
+    Only labelled texts are measured for the fit.
+    """
+    labelled = docs.join(clean_labels(labels, "quality").select("doc_id"), "doc_id", "left_semi")
+    model = _fit_measured(document_statistics(labelled), labels, folds)
     at = docs.columns.index("text")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                x = np.array([statistics(t) for t in batch.iloc[:, at]])
-                yield batch[model.score(x) >= least]
-    return docs.mapInPandas(run, docs.schema)
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                x = np.array([statistics(t) for t in part.column(at).to_pylist()])
+                yield part.filter(pa.array(model.score(x) >= least))
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

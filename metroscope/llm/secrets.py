@@ -14,11 +14,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroscope.llm.tables import read_table
+from metroscope.llm.tables import from_texts, read_table
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)")
@@ -31,10 +31,16 @@ KINDS = ("assign", "access", "hex", "literal")
 PAIR = re.compile(r"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?"""
                   r"""[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+"""
                   r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[A-Za-z0-9_+/.=-]++))""")
-#: Parts of names that hold credentials, with their weight.
+#: Words in names that hold credentials, with their weight.
 SENSITIVE_PARTS = {"password": 3.0, "passwd": 3.0, "passphrase": 3.0, "pwd": 2.5, "secret": 3.0,
                    "token": 2.5, "apikey": 3.0, "credential": 2.5, "private": 2.0, "auth": 1.5,
+                   "authorization": 1.5,
                    "access": 1.0, "key": 1.5}
+#: Words of a name: runs of one case, so that ``clientSecret`` has two.
+NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: What a run may hold without a break: ``dbpassword``, ``authtoken`` and ``credentials``, but not ``author``.
+JOINED_WORDS = re.compile("(?:[a-z]*(?=passw|passphrase)|client|app|my|db|user|admin|root|master)?"
+                          f"((?:{'|'.join(sorted(SENSITIVE_PARTS, key=len, reverse=True))})+)s?")
 SENSITIVE = re.compile("(?ai:" + "|".join(SENSITIVE_PARTS) + "|api_key)")
 PRIVATE_KEY = re.compile("-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*\Z")
@@ -45,8 +51,11 @@ Span = tuple[int, int, int]
 
 
 def _sensitivity(name: str) -> float:
-    plain = re.sub("[^a-z0-9]", "", name.lower())
-    return sum(weight for part, weight in SENSITIVE_PARTS.items() if part in plain)
+    """Summed weight of the sensitive words in a name; parts of other words don't count."""
+    words = NAME_WORDS.findall(name)
+    words += ["apikey" for a, b in zip(words, words[1:]) if (a + b).lower() == "apikey"]
+    found = " ".join(m[1] for w in words if (m := JOINED_WORDS.fullmatch(w.lower())))
+    return sum(weight for part, weight in SENSITIVE_PARTS.items() if part in found)
 
 
 def _entropy(value: str) -> float:
@@ -127,17 +136,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     texts have none. Whole texts are read, however long.
     """
     span = "array<struct<kind:string,start:int,end:int>>"
+    spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    as_rows = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        as_rows = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
-        for batch in batches:
-            base, full = [], []
-            for text in batch["text"]:
-                found = base_spans(text) if text else []
-                base.append(as_rows(found))
-                full.append(as_rows(sorted(found + literal_spans(text))) if text else [])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "base": base, "spans": full})
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id long, base {span}, spans {span}")
+    def scan(texts: list[str | None]) -> list[pa.Array]:
+        base = [base_spans(text) if text else [] for text in texts]
+        full = [sorted(found + literal_spans(text)) if text else [] for found, text in zip(base, texts)]
+        return [pa.array([as_rows(spans) for spans in column], spans_type) for column in (base, full)]
+    return from_texts(docs, scan, f"base {span}, spans {span}")
 
 
 def redact(text: str | None, mark: str = "[SECRET]") -> str | None:
@@ -156,11 +162,13 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced; every row and column stays."""
     at = docs.columns.index("text")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch.isetitem(at, [redact(t, mark) for t in batch.iloc[:, at]])
-            yield batch
-    return docs.mapInPandas(run, docs.schema)
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                clean = pa.array([redact(t, mark) for t in part.column(at).to_pylist()], pa.string())
+                yield part.set_column(at, part.schema.names[at], clean)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

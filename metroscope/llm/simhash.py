@@ -17,12 +17,13 @@ from itertools import combinations, permutations, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroscope.llm.components import component_labels
-from metroscope.llm.tables import read_table
+from metroscope.llm.tables import from_texts, read_table
 from metroscope.sources.files import store
 
 #: Generator polynomial x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 of the Golay code.
@@ -114,11 +115,9 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id, fp`` with the fingerprint as a signed long, one row per input row."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": values.view(np.int64)})
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fp long")
+    def prints(texts: list[str | None]) -> list[pa.Array]:
+        return [pa.array(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))]
+    return from_texts(docs, prints, "fp long")
 
 
 def _expand_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,13 +209,15 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3,
     Groups are made of texts, not of ids, so different texts under one doc_id
     all stay, as do texts without a doc_id that resemble no other.
     """
-    row = ["_id", "_text"]
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_text": F.xxhash64("text")})
-    groups = near_duplicates(keyed.select(F.col("_text").alias("doc_id"), "text"), shingle_words, max_distance)
-    kept = (keyed.groupBy("_text").agg(F.min("_id").alias("_id"))
-            .join(groups.select(F.col("doc_id").alias("_text"), "component_id").distinct(), "_text")
-            .groupBy("component_id").agg(F.min(F.struct(*row)).alias("row")).select("row.*"))
-    return keyed.join(kept, row, "left_semi").dropDuplicates(row).select(*docs.columns)
+    key = ["id", "text_hash"]
+    keyed = docs.select(F.struct("*").alias("document"), F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"),
+                        F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(keyed.select(F.col("text_hash").alias("doc_id"), F.col("document.text").alias("text")),
+                             shingle_words, max_distance)
+    kept = (keyed.groupBy("text_hash").agg(F.min("id").alias("id"))
+            .join(groups.select(F.col("doc_id").alias("text_hash"), "component_id").distinct(), "text_hash")
+            .groupBy("component_id").agg(F.min(F.struct(*key)).alias("key")).select("key.*"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates(key).select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

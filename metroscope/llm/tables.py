@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,20 @@ def clean_labels(labels: DataFrame, column: str) -> DataFrame:
     """
     return (labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
             .groupBy("doc_id").agg(F.max(F.col(column).cast("double")).alias("label")))
+
+
+def from_texts(docs: DataFrame, measure: Callable[[list[str | None]], list[pa.Array]], columns: str) -> DataFrame:
+    """``doc_id`` and ``columns``, which ``measure`` gives for a list of texts, for every row of ``docs``.
+
+    Ids never leave Arrow, so large ones stay exact beside nulls.
+    """
+    names = [c.split()[0] for c in columns.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                yield pa.RecordBatch.from_arrays([part.column(0), *measure(part.column(1).to_pylist())],
+                                                 ["doc_id", *names])
+    id_type = docs.select("doc_id").schema[0].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, {columns}")
