@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metroscope.llm.bpe import decode_documents, default_tokenizer, encode_documents
+from metroscope.llm.bpe import default_tokenizer, encode_documents
 from metroscope.llm.mixing import mix_documents
 from metroscope.llm.quality import keep_good_documents
 from metroscope.llm.secrets import redact_secrets
@@ -38,8 +38,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document in the mix, and the text that they decode to."""
-    path = default_tokenizer()
-    return decode_documents(encode_documents(docs, path), path)
+    return encode_documents(docs, default_tokenizer(), decode=True)
 
 
 STAGES = [
