@@ -32,9 +32,11 @@ def quarter_sort_key(col) -> Column:
 
 
 def parse_date(col, fmt: str | None = None) -> Column:
-    """Parse text dates (ISO by default, else the given pattern); bad text fails the job."""
+    """The day that a text names, ISO by default, else in the given pattern; other text fails the job."""
     c = as_col(col)
-    return F.to_date(c, fmt) if fmt else F.to_date(c)
+    day = F.try_to_timestamp(c, F.lit(fmt)).cast("date") if fmt else c.try_cast("date")
+    bad = F.raise_error(F.concat(F.lit(f"not a date in the format {fmt or 'yyyy-MM-dd'}: "), c))
+    return F.when(c.isNotNull(), F.coalesce(day, bad))
 
 
 def years_between(start, end) -> Column:

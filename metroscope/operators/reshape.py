@@ -44,3 +44,20 @@ def zero_filled_grid(counts: DataFrame, row: str, col: str, value: str, col_valu
             .join(F.broadcast(observed_cols), col, "left_semi"))
     return (grid.join(counts, [row, col], "left")
             .select(row, col, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value)))
+
+
+def crosstab(df: DataFrame, row: str, col: str, order: list[str] | None = None, most: int = 1000) -> DataFrame:
+    """Row counts as a matrix: one row per ``row`` value, one column per non-null value found in ``col``.
+
+    Pairs that never occur count 0. Columns follow ``order``, values outside it come
+    last by name. More than ``most`` different values raise an error, since each
+    makes a column.
+    """
+    found = [r[0] for r in df.where(F.col(col).isNotNull()).select(F.col(col).cast("string")).distinct()
+             .limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"{col} has over {most} different values, too many for columns")
+    place = {str(v): i for i, v in enumerate(order or [])}
+    names = sorted(found, key=lambda v: (place.get(v, len(place)), v))
+    counts = df.groupBy(row).pivot(col, names).count() if names else df.select(row).distinct()
+    return counts.na.fill(0, names)

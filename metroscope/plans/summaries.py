@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metroscope.functions.dates import years_between
 from metroscope.functions.numbers import bucket_floor, parse_number
 from metroscope.operators.ranking import prefix_sum, sequential_rank
-from metroscope.operators.reshape import zero_filled_grid
+from metroscope.operators.reshape import crosstab, zero_filled_grid
 from metroscope.operators.stats import approx_quantiles, box_whiskers, exact_quantiles, value_counts
 from metroscope.plans.companies import read_sources, size_band
 from metroscope.plans.housing import companies_with_housing_from
@@ -177,6 +177,12 @@ def size_cost_counts_normalized(spark: SparkSession, data_dir: str) -> DataFrame
     return size_cost_counts_from(_company_housing(spark, data_dir).withColumn("size", size_band("size")))
 
 
+def size_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and cost grid as a heat map shows it: index brackets down, canonical size bands across."""
+    rows = sized_index_rows(_company_housing(spark, data_dir).withColumn("size", size_band("size")))
+    return crosstab(rows, "hpi_bin", "size", SIZE_BANDS)
+
+
 def region_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of matched companies' index per census region."""
     return region_box_stats_from(_company_housing(spark, data_dir), _regions(spark, data_dir))

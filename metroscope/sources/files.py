@@ -2,55 +2,106 @@
 
 from __future__ import annotations
 
+import csv
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metroscope.functions.numbers import MISSING_TOKENS
 from metroscope.functions.places import strip_text
 from metroscope.session import scratch_dir
+from metroscope.sources.inference import NUMBER, inferred_schema
 
 log = logging.getLogger("metroscope")
 
 # Tokens the CSV reader turns into null besides empty fields.
 CSV_NULL_TOKENS = MISSING_TOKENS
-# Numbers as CSV files hold them: decimal, with or without an exponent, or infinite.
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|Infinity)\z"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV by its header; missing-value tokens become null, then values are typed.
+def csv_layouts(spark: SparkSession, paths: str | list[str]) -> list[tuple[list[str], list[str]]]:
+    """The different headers of CSV files, names stripped, each with the files that have it.
 
-    Header names are matched without outer white space, in any order. Fields may
-    hold quotes, backslashes and line breaks. With a schema its columns come in
-    its order; one that the file lacks is null, and text that is no plain
-    decimal number, date or other value of its type is null. Without a schema
-    all columns of the file are returned as text.
+    Files of one layout can then share one scan. Only the first line of each file is
+    read, through the file system that Spark uses; files without a line are left out.
     """
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", True).option("nullValue", ""))
-    text = trim_headers(reader.option("ignoreLeadingWhiteSpace", False)
-                        .option("ignoreTrailingWhiteSpace", False).csv(path))
-    known = lambda name: F.when(~F.col(f"`{name}`").isin(CSV_NULL_TOKENS), F.col(f"`{name}`"))
-    rows = text.select(*[known(c).alias(c) for c in text.columns])
-    return rows if schema is None else typed(rows, schema)
+    files = spark.read.text(paths).inputFiles()
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    java = spark.sparkContext._jvm.java.io
+
+    def header(file: str) -> tuple[str, tuple[str, ...]]:
+        path = hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(file))
+        stream = path.getFileSystem(conf).open(path)
+        codec = hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        lines = java.BufferedReader(java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            line = lines.readLine() or ""
+            while line.count('"') % 2 and (more := lines.readLine()) is not None:  # a name with a line break
+                line += "\n" + more
+        finally:
+            lines.close()
+        return path.toString(), tuple(name.strip() for name in next(csv.reader([line.removeprefix("\ufeff")]), []))
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(header, files))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, names in headers:
+        if names:
+            layouts.setdefault(tuple(names), []).append(file)
+    return [(list(names), found) for names, found in sorted(layouts.items())]
+
+
+def csv_text(spark: SparkSession, columns: list[str], files: list[str]) -> DataFrame:
+    """All cells of headed CSV files of one layout as text; empty cells are null.
+
+    Fields may hold quotes, backslashes and line breaks, and keep their white space.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(files))
+
+
+def known_cells(text: DataFrame) -> DataFrame:
+    """Text columns with the missing-value tokens as nulls."""
+    cell = lambda name: F.col(f"`{name}`")
+    return text.select(*[F.when(~cell(c).isin(CSV_NULL_TOKENS), cell(c)).alias(c) for c in text.columns])
+
+
+def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV files by their headers; missing-value tokens become null, then values are typed.
+
+    Header names are matched without outer white space, in any order, and files may
+    differ in their columns. With a schema its columns come in its order; one that a
+    file lacks is null, and text that is no plain decimal number, date or other value
+    of its type is null. Without a schema every column gets the first type that fits
+    all its cells, see ``inference.column_profiles``.
+    """
+    rows = None
+    for columns, files in csv_layouts(spark, paths):
+        text = csv_text(spark, columns, files)
+        part = known_cells(text) if schema is None else typed(known_cells(select_present(text, schema.names)), schema)
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    if rows is None:
+        return spark.createDataFrame([], schema or T.StructType())
+    return rows if schema is not None else typed(rows, inferred_schema(rows))
+
+
+def typed_cell(name: str, data_type: T.DataType) -> Column:
+    """A text column as another type; text that is no value of it is null."""
+    value = F.col(f"`{name}`")
+    if isinstance(data_type, T.StringType):
+        return value
+    if isinstance(data_type, T.NumericType):
+        value = F.when(strip_text(value).rlike(NUMBER), value)
+    return strip_text(value).try_cast(data_type)
 
 
 def typed(text: DataFrame, schema: T.StructType) -> DataFrame:
-    """Text columns as the columns of ``schema``; see ``csv_scan``."""
-    cols = []
-    for field in schema.fields:
-        if field.name not in text.columns:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        value = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.NumericType):
-            value = F.when(strip_text(value).rlike(NUMBER), strip_text(value))
-        cols.append((value if isinstance(field.dataType, T.StringType) else strip_text(value).try_cast(field.dataType))
-                    .alias(field.name))
-    return text.select(*cols)
+    """Text columns as the columns of ``schema``; one that is absent is null. See ``csv_scan``."""
+    return text.select(*[(typed_cell(f.name, f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType))
+                         .alias(f.name) for f in schema.fields])
 
 
 def trim_headers(df: DataFrame) -> DataFrame:
@@ -68,7 +119,7 @@ def csv_sink(df: DataFrame, path: str, order_by: list[str] | None = None) -> Non
     """Overwrite a headed CSV folder; values keep their white space."""
     out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 
