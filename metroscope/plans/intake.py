@@ -51,7 +51,7 @@ def price_index_from_csv(spark: SparkSession, path: str, date_format: str = "MM/
     for columns, files in csv_layouts(spark, path):
         rows = rows.union(csv_text(spark, columns, files).select(
             known("City"), known("State"), parse_date(F.nullif("Date", F.lit("")), date_format),
-            typed_cell("hpi_index", T.DoubleType())))
+            typed_cell(F.col("hpi_index"), T.DoubleType())))
     return write_table(store(rows, "price-index-csv"), f"{out_dir}/house_price_index")
 
 

@@ -27,7 +27,7 @@ def csv_layouts(spark: SparkSession, paths: str | list[str]) -> list[tuple[list[
     Files of one layout can then share one scan. Only the first line of each file is
     read, through the file system that Spark uses; files without a line are left out.
     """
-    files = spark.read.text(paths).inputFiles()
+    files = spark.read.option("recursiveFileLookup", True).text(paths).inputFiles()
     hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
     java = spark.sparkContext._jvm.java.io
 
@@ -65,8 +65,9 @@ def csv_text(spark: SparkSession, columns: list[str], files: list[str]) -> DataF
 
 def known_cells(text: DataFrame) -> DataFrame:
     """Text columns with the missing-value tokens as nulls."""
-    cell = lambda name: F.col(f"`{name}`")
-    return text.select(*[F.when(~cell(c).isin(CSV_NULL_TOKENS), cell(c)).alias(c) for c in text.columns])
+    cells = F.transform(F.array(*[F.col(f"`{c}`") for c in text.columns]), lambda c: F.when(~c.isin(CSV_NULL_TOKENS), c))
+    known = text.select(cells.alias("cells"))
+    return known.select(*[F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(text.columns)])
 
 
 def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
@@ -88,9 +89,8 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: T.StructType |
     return rows if schema is not None else typed(rows, inferred_schema(rows))
 
 
-def typed_cell(name: str, data_type: T.DataType) -> Column:
-    """A text column as another type; text that is no value of it is null."""
-    value = F.col(f"`{name}`")
+def typed_cell(value: Column, data_type: T.DataType) -> Column:
+    """Text as another type; text that is no value of it is null."""
     if isinstance(data_type, T.StringType):
         return value
     if isinstance(data_type, T.NumericType):
@@ -99,9 +99,21 @@ def typed_cell(name: str, data_type: T.DataType) -> Column:
 
 
 def typed(text: DataFrame, schema: T.StructType) -> DataFrame:
-    """Text columns as the columns of ``schema``; one that is absent is null. See ``csv_scan``."""
-    return text.select(*[(typed_cell(f.name, f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType))
-                         .alias(f.name) for f in schema.fields])
+    """Text columns as the columns of ``schema``; one that is absent is null. See ``csv_scan``.
+
+    Columns of one type are converted together, as elements of an array: a table may have
+    hundreds, and an expression for each would be more code than Spark compiles.
+    """
+    groups: dict[str, list[str]] = {}
+    for field in schema.fields:
+        if field.name in text.columns:
+            groups.setdefault(field.dataType.simpleString(), []).append(field.name)
+    kinds = {f.dataType.simpleString(): f.dataType for f in schema.fields}
+    converter = lambda data_type: lambda value: typed_cell(value, data_type)
+    cells = text.select(*[F.transform(F.array(*[F.col(f"`{c}`") for c in names]), converter(kinds[kind])).alias(kind)
+                          for kind, names in groups.items()])
+    place = {c: F.get(F.col(f"`{kind}`"), F.lit(i)) for kind, names in groups.items() for i, c in enumerate(names)}
+    return cells.select(*[place.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def trim_headers(df: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ class ColumnProfile:
     non_missing: int
 
 
-def _fitting_types(cell: Column) -> Column:
-    """One bit for each type of the ladder that the cell's text is a value of."""
-    value = strip_text(cell)
-    return (F.when(F.lower(value).isin("true", "false"), BOOLEAN)
+def _fitting_types(value: Column) -> Column:
+    """One bit for each type of the ladder that a stripped text is a value of."""
+    return (F.when(~value.rlike("^[-+0-9ITtFf]"), 0)  # the first character rules out most text
+            .when(F.lower(value).isin("true", "false"), BOOLEAN)
             .when(value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull(), WHOLE | DECIMAL)
             .when(value.rlike(NUMBER), DECIMAL)
             .when(value.rlike(DAY + r"\z") & value.try_cast("date").isNotNull(), DATE)
@@ -51,6 +51,7 @@ def column_profiles(text: DataFrame) -> list[ColumnProfile]:
     if not text.columns:
         return []
     cells = text.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in text.columns])).alias("position", "cell"))
+    cells = cells.withColumn("cell", strip_text("cell"))
     found = {r["position"]: r for r in cells.groupBy("position").agg(
         F.bit_and(F.when(F.col("cell").isNotNull(), _fitting_types(F.col("cell")))).alias("fits"),
         F.count("*").alias("rows"), F.count("cell").alias("non_missing")).collect()}
