@@ -102,9 +102,10 @@ def scored_metros_from(panel: DataFrame, min_year: int = 2010, weights=EQUAL_WEI
     """Every metro with means, components, scaled components and score.
 
     Scaling runs over all metros before incomplete ones are dropped, so they
-    still set the bounds.
+    still set the bounds. The means are stored first: summed anew in another order
+    they could differ in the last digit, and the bounds would miss the scaled rows.
     """
-    metro = with_components(metro_metrics_from(panel, min_year), diversity)
+    metro = store(with_components(metro_metrics_from(panel, min_year), diversity), "metro-components")
     scaled = minmax_scale(metro, COMPONENTS)
     return scaled.withColumn("composite_score", weighted_score(weights))
 

@@ -1,10 +1,10 @@
 """Look up a query's job function by name across the job modules."""
 
-from metroscope.plans import companies, housing, incremental, panel, prices, scoring, summaries, validation
+from metroscope.plans import companies, housing, incremental, markets, panel, prices, scoring, summaries, validation
 from metroscope.streaming import business_status, company_intake, hpi_latest
 
-MODULES = [scoring, prices, housing, companies, summaries, panel, validation, incremental, business_status,
-           hpi_latest, company_intake]
+MODULES = [scoring, prices, housing, companies, summaries, panel, markets, validation, incremental,
+           business_status, hpi_latest, company_intake]
 
 
 def job(name: str):
