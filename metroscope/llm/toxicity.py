@@ -3,7 +3,7 @@
 No document is taken as confirmed clean. Linear classifiers minimise the
 non-negative positive-unlabelled risk: the loss of unlabelled text as negative
 is corrected by the share of toxic documents expected in it, and never counts
-below zero. They look at the shares of word stems
+below zero. They look at the shares of word stems and further word pieces
 that stand out among the examples.
 """
 
@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroscope.llm.tables import clean_labels, fold, read_table
+from metroscope.llm.tables import clean_labels, fold, from_texts, read_table
 from metroscope.sources.files import store
 
 #: Most toxic examples and most unlabelled documents that a fit reads.
@@ -26,8 +27,9 @@ MAX_UNLABELLED = 20_000
 VOCABULARY = 200
 CLASSIFIERS = 5
 FOLDS, HELD_OUT_FOLD = 4, 2
-#: Leading UTF-8 bytes of a lower-case word that make its stem.
-STEM_BYTES = 6
+#: UTF-8 bytes of a lower-case word's stem and of its further pieces, and how far apart those start.
+#: Three bytes are one character of scripts without spaces, whose pieces thus are pairs of characters.
+STEM_BYTES, PIECE_STEP = 6, 3
 FULL_SHARE = 0.01
 #: Standard errors by which a stem's mean share among toxic examples must stand out.
 MIN_STANDOUT = 3.0
@@ -38,10 +40,16 @@ _SPACES = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 
 
 def stem_shares(text: str | None) -> dict[bytes, float]:
-    """Share of each word stem in the whole text; FULL_SHARE of all words or more counts as 1."""
+    """Share of each word stem in the whole text; FULL_SHARE of all words or more counts as 1.
+
+    Longer words also give the pieces behind their stem, marked with "+", so no character is left out.
+    """
     words = (text or "").lower().encode("utf-8", "surrogatepass").translate(_SPACES).split()
     full = max(1.0, FULL_SHARE * len(words))
-    return {stem: min(1.0, n / full) for stem, n in Counter([w[:STEM_BYTES] for w in words]).items()}
+    counts = Counter([w[:STEM_BYTES] for w in words])
+    counts.update([b"+" + w[i:i + STEM_BYTES] for w in words if len(w) > STEM_BYTES
+                   for i in range(PIECE_STEP, len(w) - STEM_BYTES + PIECE_STEP, PIECE_STEP)])
+    return {stem: min(1.0, n / full) for stem, n in counts.items()}
 
 
 def _sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
@@ -154,12 +162,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     place, weights = fit_toxicity(docs, labels)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = _features([stem_shares(t) for t in batch["text"]], place)
-            odds = x @ weights[:-1] + weights[-1]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": (1 / (1 + np.exp(-odds))).mean(axis=1)})
-    return (docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    def scores(texts: list[str | None]) -> list[pa.Array]:
+        odds = _features([stem_shares(t) for t in texts], place) @ weights[:-1] + weights[-1]
+        return [pa.array((1 / (1 + np.exp(-odds))).mean(axis=1))]
+    return (from_texts(docs, scores, "score double")
             .select("doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out"), "score",
                     (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
 

@@ -158,8 +158,15 @@ def _best(found: DataFrame, measure: str, k: int) -> DataFrame:
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
-    """``vec_id, code``: a bit for each of the first 64 components, set if it is positive."""
-    bits = F.aggregate(F.slice("embedding", 1, 64), F.lit(0).cast("long"),
+    """``vec_id, code``: 64 signs of a vector, set where positive.
+
+    Longer vectors are folded: every 64th component adds up to one sign, so all have a part.
+    """
+    x = F.col("embedding")
+    folded = F.aggregate(F.sequence(F.lit(1), F.floor((F.size(x) - 1) / 64).cast("int")), F.slice(x, 1, 64),
+                         lambda sums, k: F.zip_with(sums, F.slice(x, k * 64 + 1, 64),
+                                                    lambda a, b: a + F.coalesce(b, F.lit(0.0))))
+    bits = F.aggregate(F.when(F.size(x) > 64, folded).otherwise(x), F.lit(0).cast("long"),
                        lambda code, v: F.shiftleft(code, 1).bitwiseOR((v > 0).cast("long")))
     return usable_vectors(vectors).select("vec_id", bits.alias("code"))
 
