@@ -198,19 +198,25 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = KEEP_
                         folds: int = FOLDS) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``, with all their columns unchanged.
 
-    Only labelled texts are measured for the fit.
+    Texts are measured once; the measured rows are stored for the fit and the filter.
     """
-    labelled = docs.join(clean_labels(labels, "quality").select("doc_id"), "doc_id", "left_semi")
-    model = _fit_measured(document_statistics(labelled), labels, folds)
-    at = docs.columns.index("text")
+    whole = docs.select(F.struct("*").alias("document"))
+    schema = whole.select("document", F.array().cast("array<double>").alias("x")).schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                x = np.array([statistics(t) for t in part.column(at).to_pylist()])
-                yield part.filter(pa.array(model.score(x) >= least))
-    return docs.mapInArrow(run, docs.schema)
+                rows = batch.column(0).slice(start, 1024)
+                x = [statistics(t) for t in rows.field("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([rows, pa.array(x, pa.list_(pa.float64()))], ["document", "x"])
+    measured = store(whole.mapInArrow(measure, schema), "quality-measured")
+    model = _fit_measured(measured.select("document.doc_id", "x"), labels, folds)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(1).flatten().to_numpy().reshape(-1, N_STATISTICS)
+            yield batch.filter(pa.array(model.score(x) >= least))
+    return measured.mapInArrow(keep, schema).select("document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
