@@ -6,7 +6,7 @@ import pytest
 
 from metroscope.operators.joins import null_safe_join
 from metroscope.operators.series import change_vs_lag
-from metroscope.plans import companies, forecast, housing, panel, scoring, summaries
+from metroscope.plans import companies, forecast, housing, intake, panel, scoring, summaries
 from tests.tables import DAY, business, listing, panel_row, write_tables
 
 
@@ -126,7 +126,7 @@ def test_panel_files_with_differing_columns(spark, scratch):
     for name, text in files.items():
         with open(f"{scratch}/{name}.csv", "w") as out:
             out.write(text)
-    rows = panel.panel_from_csv(spark, [f"{scratch}/{n}.csv" for n in files], out_dir=f"{scratch}/o").collect()
+    rows = intake.panel_from_csv(spark, [f"{scratch}/{n}.csv" for n in files], out_dir=f"{scratch}/o").collect()
     assert {r["cbsa_code"]: (r["metro_name"], r["date"], r["fhfa_yoy"]) for r in rows} == {
         1: (None, datetime.date(2001, 4, 1), None), 2: (" B ", None, float("inf")),
         3: (None, datetime.date(2015, 7, 1), None), 4: (None, None, None)}
