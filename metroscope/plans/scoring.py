@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from metroscope.functions.dates import quarter_sort_key
 from metroscope.functions.numbers import finite
+from metroscope.operators.dominance import dominance_counts
 from metroscope.operators.ranking import competition_rank, sequential_rank
 from metroscope.operators.scaling import minmax_scale, zscore_scale
 from metroscope.operators.stats import group_corr
@@ -175,6 +176,18 @@ def rank_history_from(panel: DataFrame, min_year: int = 2010, constant: float =
         (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
 
 
+def tradeoff_frontier_from(panel: DataFrame, min_year: int = 2010) -> DataFrame:
+    """Scored metros with the number of metros that beat them, and that they beat, whatever the weights."""
+    scored = store(scored_metros_from(panel, min_year).where(F.col("composite_score").isNotNull())
+                   .select("cbsa_code", "metro_name", *SCALED), "scored-metros")
+    # adding 0.0 makes one zero of -0.0 and 0.0
+    rounded = {f"_{c}": F.round(c, SCORE_DECIMALS) + F.lit(0.0) for c in SCALED}
+    scored = scored.withColumns(rounded)
+    return (scored.join(dominance_counts(scored, list(rounded)), list(rounded))
+            .select("cbsa_code", "metro_name", *SCALED, "beaten_by", "beats",
+                    (F.col("beaten_by") == 0).alias("on_frontier")))
+
+
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metro_quarterly")
 
@@ -255,6 +268,11 @@ def metro_rank_history(spark: SparkSession, data_dir: str, min_year: int = 2010,
     return rank_history_from(_panel(spark, data_dir), min_year, constant)
 
 
+def metro_tradeoff_frontier(spark: SparkSession, data_dir: str, min_year: int = 2010) -> DataFrame:
+    """Which metros no other beats on growth, diversity, price growth and affordability together."""
+    return tradeoff_frontier_from(_panel(spark, data_dir), min_year)
+
+
 def metro_rank_by_zscore(spark: SparkSession, data_dir: str, min_year: int = 2010,
                          weights=EQUAL_WEIGHTS) -> DataFrame:
     """Opportunity ranking with z-scored instead of min-max scaled components."""

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from metroscope.operators.dominance import dominance_counts
 from metroscope.operators.fill import forward_fill
 from metroscope.operators.joins import null_safe_join, stack_by_name
 from metroscope.operators.ranking import competition_rank, prefix_sum, sequential_rank
@@ -161,3 +162,13 @@ def test_release_scratch_removes_only_own_folders(spark, scratch):
     assert path.startswith(shared_dir(spark).replace("file:", ""))
     assert release_scratch(spark) == 1
     assert not os.path.exists(path) and os.path.exists(f"{scratch}/not-ours")
+
+
+@pytest.mark.parametrize("many, levels", [(60, 4), (40, 1000), (1, 2), (0, 2)])
+def test_dominance_counts_match_all_pairs(spark, many, levels):
+    rng = random.Random(many)
+    rows = [tuple(float(rng.randrange(levels)) for _ in range(3)) for _ in range(many)]
+    beats = lambda a, b: a != b and all(x >= y for x, y in zip(a, b))
+    got = dominance_counts(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()
+    assert sorted(tuple(r) for r in got) == sorted(
+        (*p, sum(beats(o, p) for o in rows), sum(beats(p, o) for o in rows)) for p in set(rows))
