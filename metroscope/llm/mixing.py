@@ -1,17 +1,16 @@
 """Mixing document sources to target weights with an exact splitting tree.
 
-Every source gets a target number of words. Its documents are hashed into a
-fixed number of blocks; whole passes over the source and a drawn part of its
-blocks, in a permuted order, make up the target exactly. A splitting tree deals
-the drawn blocks out to output shards: each node gives a random half of its
-block tickets to either side, so the number of blocks of each source in a shard
-follows the multivariate hypergeometric law of one global shuffle, while every
-shard holds the same number of blocks. Blocks are disjoint, so shards can then
-be shuffled one by one.
-
-Everything is built from DataFrame expressions. Only the tables of sources and
-of blocks (at most ``blocks`` per source) pass through single windows; documents
-are only ever grouped by (source, block).
+Every source gets a target number of words. Its documents are hashed into blocks,
+and the number of blocks that make up the target is the source's quota. A splitting
+tree divides these quotas among output shards: each node gives a random half of its
+blocks to either side, so the number of blocks of each source in a shard follows the
+multivariate hypergeometric law of one global shuffle, while all shards hold the same
+number of blocks, give or take one a level. Each shard then draws its quotas from the
+sources' blocks in a permuted order, where no other shard draws, and is shuffled on
+its own.
+
+Everything is built from DataFrame expressions. The tree holds counts only, one per
+node and source. Blocks and shards grow in number with the corpus, not in size.
 """
 
 from __future__ import annotations
@@ -26,13 +25,16 @@ from metroscope.sources.files import store
 
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
+#: Blocks of a source, and levels of the tree, at least; more where blocks or shards would exceed these words.
 BLOCKS = 256
 SHARD_LEVELS = 4
+BLOCK_WORDS = 1 << 22
+SHARD_WORDS = 1 << 28
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
                    max_passes: int = MAX_PASSES) -> DataFrame:
-    """``source, source_size, target`` for documents with a ``source`` and a ``size``.
+    """``source, place, source_size, target`` for documents with a ``source`` and a ``size``.
 
     Sources in code-point order, null last, take the weights in turn and share
     the total size by them. A share stops at ``max_passes`` times its source's
@@ -55,7 +57,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
                         / F.sum("weight").over(onward))
             .withColumn("level", F.max(F.when(F.col("room") > F.col("level"), F.col("level")))
                         .over(everything))
-            .select("source", "source_size",
+            .select("source", "place", "source_size",
                     F.least(cap.cast("double"),
                             F.coalesce(F.col("weight") * F.col("level"), cap.cast("double")))
                     .alias("target")))
@@ -65,46 +67,83 @@ def _order(seed: int, *parts: str) -> Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
-def _drawn_blocks(blocks: DataFrame, seed: int) -> DataFrame:
-    """Per block the words before it in its source's permuted order and the words to draw."""
-    order = Window.partitionBy("source").orderBy(_order(seed, "source", "block"), "block")
-    before = F.coalesce(F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
-    passes = F.when(F.col("source_size") > 0,
-                    F.floor(F.round("target") / F.col("source_size"))).otherwise(F.lit(0))
+def block_quotas(blocks: DataFrame, seed: int) -> DataFrame:
+    """Blocks with their place ``at`` in the source's permuted order, and the source's ``quota``.
+
+    The quota is the number of blocks that reach the target, whole passes over the
+    source included. ``rest`` are the words due after the whole passes, ``before``
+    those of the blocks that come first.
+    """
+    mine = Window.partitionBy("place")
+    order = mine.orderBy(_order(seed, "place", "block"), "block")
+    passes = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
     return (blocks.withColumn("passes", passes.cast("long"))
             .withColumn("rest", F.round("target").cast("long") - F.col("passes") * F.col("source_size"))
-            .withColumn("open", F.greatest(F.lit(0), F.col("rest") - before)))
+            .withColumn("at", F.row_number().over(order) - 1)
+            .withColumn("before", F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+                        - F.col("block_size"))
+            .withColumn("many", F.count("*").over(mine))
+            .withColumn("quota", F.col("passes") * F.col("many")
+                        + F.sum((F.col("before") < F.col("rest")).cast("long")).over(mine)))
+
+
+def split_half(counts: Column, *key: Column) -> Column:
+    """How many of ``counts`` (blocks per source) go to one side when half of all blocks do, at random.
+
+    Blocks are passed one by one and taken with the chance that the places left
+    still have, which gives the multivariate hypergeometric law. ``key`` seeds the draw.
+    """
+    zero = F.lit(0).cast("long")
+    total = F.aggregate(counts, zero, lambda a, c: a + c)
+    state = lambda due, left, got: F.struct(due.alias("due"), left.alias("left"), got.alias("got"))
 
+    def pass_block(s: Column, block: Column, source: Column) -> Column:
+        taken = (F.pmod(F.xxhash64(*key, source, block), s["left"]) < s["due"]).cast("long")
+        return state(s["due"] - taken, s["left"] - 1, s["got"] + taken)
 
-def shard_tickets(drawn: DataFrame, levels: int = SHARD_LEVELS, seed: int = 7) -> DataFrame:
-    """``source, block, pass, shard``: every drawn block copy dealt to one of 2**levels shards.
+    def pass_source(s: Column, source: Column) -> Column:
+        blocks = F.slice(F.sequence(zero, F.get(counts, source)), 2, F.get(counts, source).cast("int"))
+        after = F.aggregate(blocks, state(s["due"], s["left"], zero), lambda t, b: pass_block(t, b, source))
+        return F.transform(F.array(after), lambda t: state(t["due"], t["left"], F.concat(s["got"], F.array(t["got"]))))[0]
+    sources = F.transform(counts, lambda _, i: i)
+    return F.aggregate(sources, state(F.ceil(total / 2), total, F.array().cast("array<long>")), pass_source,
+                       lambda s: s["got"])
 
-    The tree works on numbered tickets per source and yields the exact block
-    quota of each source in each shard; the source's block copies, in another
-    permuted order, then fill those quotas.
+
+def shard_quotas(quotas: DataFrame, levels: int = SHARD_LEVELS, seed: int = 7) -> DataFrame:
+    """``place, shard, quota``: the blocks of each source that each of 2**levels shards draws.
+
+    ``quotas`` holds ``place, quota`` per source. Its counts are split level by level.
     """
-    copies = (drawn.where("passes > 0 or open > 0")
-              .select("source", "block", F.explode(F.sequence(
-                  F.lit(0), (F.col("passes") - F.when(F.col("open") > 0, 0).otherwise(1)).cast("int")))
-                  .alias("pass")))
-    ranked = copies.withColumn("ticket", F.row_number().over(
-        Window.partitionBy("source").orderBy(_order(seed, "block", "pass"), "block", "pass")))
-    tree = ranked.select("source", "ticket").withColumn("node", F.lit(0))
+    tree = (quotas.agg(F.array_sort(F.collect_list(F.struct("place", "quota"))).alias("sources"))
+            .select(F.lit(0).cast("long").alias("node"), F.col("sources.place").alias("places"),
+                    F.col("sources.quota").alias("counts")))
     for level in range(levels):
-        node = Window.partitionBy("node")
-        place = F.row_number().over(node.orderBy(_order(seed + level + 1, "source", "ticket"),
-                                                 F.col("source"), "ticket"))
-        tree = (tree.withColumn("place", place).withColumn("many", F.count("*").over(node))
-                .select("source", "ticket",
-                        (F.col("node") * 2 + (F.col("place") * 2 > F.col("many")).cast("int"))
-                        .alias("node")))
-    quotas = tree.select("source", F.col("node").alias("shard"), F.row_number().over(
-        Window.partitionBy("source").orderBy("node", "ticket")).alias("ticket"))
-    r, q = ranked.alias("r"), quotas.alias("q")
-    return (r.join(q, F.col("r.source").eqNullSafe(F.col("q.source"))
-                   & (F.col("r.ticket") == F.col("q.ticket")))
-            .select("r.source", "r.block", "r.pass", "q.shard"))
+        tree = (tree.withColumn("half", split_half(F.col("counts"), F.lit(seed + level), F.col("node")))
+                .select("node", "places", F.posexplode(F.array(
+                    "half", F.zip_with("counts", "half", lambda c, h: c - h))).alias("side", "counts"))
+                .select((F.col("node") * 2 + F.col("side")).alias("node"), "places", "counts"))
+    return (tree.select(F.col("node").alias("shard"), F.explode(F.arrays_zip("places", "counts")).alias("q"))
+            .select(F.col("q.places").alias("place"), "shard", F.col("q.counts").alias("quota")))
+
+
+def draw_blocks(blocks: DataFrame, shards: DataFrame) -> DataFrame:
+    """``place, block, block_size, passes, open, shards`` for every block that a shard draws.
+
+    Shards draw one after the other from a source's permuted blocks, over again after
+    the last one. ``passes`` counts whole draws. The draw that reaches the target may
+    take a part of its block: ``open`` words. ``shards`` lists the shards by draw.
+    """
+    upto = F.sum("quota").over(Window.partitionBy("place").orderBy("shard"))
+    draws = (shards.withColumn("upto", upto).where("quota > 0")
+             .select("place", "shard", F.explode(F.sequence(F.col("upto") - F.col("quota"), F.col("upto") - 1)).alias("draw")))
+    sources = blocks.select("place", "many").distinct()
+    draws = draws.join(sources, "place").select("place", "shard", "draw", (F.col("draw") % F.col("many")).alias("at"))
+    part = (F.col("draw") >= F.col("passes") * F.col("many")) & (F.col("before") + F.col("block_size") > F.col("rest"))
+    return (blocks.join(draws, ["place", "at"]).groupBy("place", "block", "block_size")
+            .agg(F.sum((~part).cast("long")).alias("passes"),
+                 F.max(F.when(part, F.col("rest") - F.col("before")).otherwise(0)).alias("open"),
+                 F.array_sort(F.collect_list(F.struct("draw", "shard"))).getField("shard").alias("shards")))
 
 
 def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: int = MAX_PASSES,
@@ -116,31 +155,25 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: in
     words add up to its rounded target, with the last document drawn cut at the
     end. ``shards`` lists the shard of each pass that takes words of the document. Repeated rows count and are
     taken one by one; sources of size 0 take nothing; an empty table gives no
-    rows. The same rows give the same mix in any order or partitioning.
+    rows. The same rows give the same mix in any order or partitioning. ``blocks`` and
+    ``levels`` are the least numbers of a source's blocks and of the tree's levels.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = store(docs.select("doc_id", "source", size.alias("size"),
-                              F.pmod(_order(seed, "doc_id"), F.lit(blocks)).cast("int").alias("block")),
-                  "mix-sizes")
-    targets = source_targets(sized, weights, max_passes)
-    block_sizes = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
-    b, t = block_sizes.alias("b"), targets.alias("t")
-    drawn = store(_drawn_blocks(
-        b.join(t, F.col("b.source").eqNullSafe(F.col("t.source")))
-        .select("b.*", "source_size", "target"), seed), "mix-blocks")
-    shards = (shard_tickets(drawn, levels, seed).groupBy("source", "block")
-              .agg(F.transform(F.array_sort(F.collect_list(F.struct("pass", "shard"))),
-                               lambda x: x["shard"]).alias("shards")))
-    s = shards.alias("s")
-    plan = store(drawn.alias("d").join(s, F.col("d.source").eqNullSafe(F.col("s.source"))
-                                       & (F.col("d.block") == F.col("s.block")), "left")
-                 .select("d.*", "s.shards"), "mix-plan")
-    rows = (sized.alias("x").join(plan.alias("p"),
-                                  F.col("x.source").eqNullSafe(F.col("p.source"))
-                                  & (F.col("x.block") == F.col("p.block")))
-            .select("x.*", "source_size", "target", "passes", "open", "block_size", "shards"))
-    cut = (F.col("open") > 0) & (F.col("open") < F.col("block_size"))
-    inside = Window.partitionBy("source", "block").orderBy(_order(seed + 1, "doc_id"), "doc_id")
+    sized = store(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    targets = store(source_targets(sized, weights, max_passes), "mix-targets")
+    words = targets.agg(F.sum("source_size")).first()[0] or 0
+    levels = max(levels, (words // SHARD_WORDS).bit_length())
+    x, t = sized.alias("x"), targets.alias("t")
+    many = F.greatest(F.lit(blocks), F.ceil(F.col("source_size") / BLOCK_WORDS))
+    placed = (x.join(t, F.col("x.source").eqNullSafe(F.col("t.source")))
+              .select("x.*", "place", "source_size", "target", F.pmod(_order(seed, "doc_id"), many).alias("block")))
+    quotas = store(block_quotas(placed.groupBy("place", "block", "source_size", "target")
+                                .agg(F.sum("size").alias("block_size")), seed), "mix-blocks")
+    shards = store(shard_quotas(quotas.select("place", "quota").distinct(), levels, seed), "mix-shards")
+    drawn = store(draw_blocks(quotas, shards), "mix-draws")
+    rows = placed.join(drawn, ["place", "block"], "left").fillna(0, ["passes", "open"])
+    cut = F.col("open") > 0
+    inside = Window.partitionBy("place", "block").orderBy(_order(seed + 1, "doc_id"), "doc_id")
     partly = rows.where(cut).withColumn("open", F.col("open") - F.coalesce(
         F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     extra = F.greatest(F.lit(0), F.least("size", "open"))
@@ -150,7 +183,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: in
             .select("doc_id", "source", "size", "source_size", "target",
                     taken.alias("taken"),
                     F.when(taken > 0, F.slice("shards", 1, passes))
-                    .otherwise(F.array().cast("array<int>")).alias("shards")))
+                    .otherwise(F.array().cast("array<long>")).alias("shards")))
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: int = MAX_PASSES,
