@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -22,10 +23,9 @@ SEARCH_SHARE = 0.6
 NEIGHBOURS = 10
 #: Vectors of one cell that are compared in one task.
 BLOCK_ROWS = 4_096
-#: Segments of a 64-bit code, codes that a search table holds, and queries that one task answers at once.
+#: Segments of a 64-bit code, and codes that a search table holds.
 SEGMENTS = 4
 TABLE_CODES = 1 << 20
-QUERY_ROWS = 1_024
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -80,9 +80,37 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enou
     return found
 
 
+def _answer(asked: DataFrame, held: DataFrame, keys: list[str], prepare: Callable[[pd.DataFrame], Any],
+            answer: Callable[[Any, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``answer`` for all rows of ``asked`` from the rows of ``held`` with equal ``keys``.
+
+    Both have the columns ``vec_id, value`` beside the keys. The rows held under a key
+    are prepared once and the rows asked stream past them, so memory holds one group of
+    the former and one batch of the latter.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, gathered, ready = None, [], None
+        for batch in batches:
+            marks = batch[[*keys, "asks"]].to_numpy()
+            starts = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]).any(axis=1))) if len(batch) else []
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                part, key = batch.iloc[start:end], tuple(marks[start, :-1])
+                if key != at:
+                    at, gathered, ready = key, [], None
+                if not marks[start, -1]:
+                    gathered.append(part)
+                    continue
+                if gathered:
+                    ready, gathered = prepare(pd.concat(gathered)), []
+                if ready is not None:
+                    yield answer(ready, part)
+    side = lambda rows, asks: rows.select(*keys, F.lit(asks).alias("asks"), "vec_id", "value")
+    return (side(held, 0).union(side(asked, 1)).repartition(*keys).sortWithinPartitions(*keys, "asks")
+            .mapInPandas(run, schema))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
-                    centroids: int = CENTROIDS, share: float = SEARCH_SHARE,
-                    query_rows: int = QUERY_ROWS) -> DataFrame:
+                    centroids: int = CENTROIDS, share: float = SEARCH_SHARE) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each of ``queries``, both ``(vec_id, embedding)``.
 
     Returns ``query_id, rank, vec_id, score``; score is the Euclidean distance of
@@ -90,13 +118,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     own neighbour. Both halves of all vectors are quantised apart; a query visits
     centroid pairs by summed distance and reranks what they hold. Centroids are
     learned from at most SAMPLE vectors, but every vector is indexed. Large cells
-    are compared in blocks by several tasks, each with about ``query_rows`` of
-    the queries, and nothing in them is skipped.
+    are compared in blocks by several tasks, and nothing in them is skipped. Queries
+    are sent to the blocks they visit; each vector is sent once.
     """
     spark = vectors.sparkSession
     base = store(usable_vectors(vectors), "vectors")
     wanted = store(usable_vectors(queries).dropDuplicates(["vec_id"]), "vector-queries")
-    parts = max(1, -(-wanted.count() // query_rows))
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = base.orderBy(F.xxhash64(F.lit(1), "vec_id"), "vec_id").limit(SAMPLE).toPandas()
     if not len(sample):
@@ -125,29 +152,27 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
                 cells = [nearest_cells(a, b, sizes, enough) for a, b in zip(*split(np.stack(part["embedding"])))]
                 rows = np.repeat(np.arange(len(part)), [blocks[c].sum() for c in cells])
                 places = [(c, n) for found in cells for c in found for n in range(blocks[c])]
-                yield pd.DataFrame({"query_id": part["vec_id"].to_numpy()[rows],
-                                    "query": part["embedding"].to_numpy()[rows],
+                yield pd.DataFrame({"vec_id": part["vec_id"].to_numpy()[rows],
+                                    "value": part["embedding"].to_numpy()[rows],
                                     "cell": [c for c, _ in places], "block": [n for _, n in places]})
-    probes = wanted.mapInPandas(probe, "query_id long, query array<double>, cell int, block int")
+    probes = wanted.mapInPandas(probe, "vec_id long, value array<double>, cell int, block int")
     block = F.pmod(F.xxhash64("vec_id"), F.element_at(F.array(*[F.lit(int(n)) for n in blocks]),
                                                       F.col("cell") + 1)).cast("int")
 
-    def rerank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(held):
-            held = held.sort_values("vec_id")
-            ids, x = held["vec_id"].to_numpy(), np.stack(held["embedding"])
-            for query_id, query in zip(asked["query_id"], asked["query"]):
-                scores = np.sqrt(((x - query) ** 2).sum(axis=1))
-                scores[ids == query_id] = np.inf
-                best = np.argsort(scores, kind="stable")[:k]
-                out += [(query_id, i, s) for i, s in zip(ids[best], scores[best]) if s < np.inf]
+    def ordered(held: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        held = held.sort_values("vec_id")
+        return held["vec_id"].to_numpy(), np.stack(held["value"])
+
+    def rerank(held: tuple[np.ndarray, np.ndarray], asked: pd.DataFrame) -> pd.DataFrame:
+        (ids, x), out = held, []
+        for query_id, query in zip(asked["vec_id"], asked["value"]):
+            scores = np.sqrt(((x - query) ** 2).sum(axis=1))
+            scores[ids == query_id] = np.inf
+            best = np.argsort(scores, kind="stable")[:k]
+            out += [(query_id, i, s) for i, s in zip(ids[best], scores[best]) if s < np.inf]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
-    group = ["cell", "block", "part"]
-    found = (probes.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).groupBy(*group)
-             .cogroup(indexed.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-                                     .alias("part")).groupBy(*group))
-             .applyInPandas(rerank, "query_id long, vec_id long, score double"))
+    found = _answer(probes, indexed.select("vec_id", F.col("embedding").alias("value"), "cell", block.alias("block")),
+                    ["cell", "block"], ordered, rerank, "query_id long, vec_id long, score double")
     return _best(found, "score", k)
 
 
@@ -227,36 +252,37 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
 
     Returns ``query_id, rank, vec_id, distance`` in differing bits, ties to the
     smaller vec_id; a query is never its own neighbour. Codes go into tables of
-    about ``table_codes`` rows and queries into blocks; every block is answered from
-    every table, and the best of all tables stay. With fewer codes than ``k`` all
+    about ``table_codes`` rows; every query is answered from every table, and the
+    best of all tables stay. While there are fewer tables than tasks can run, each
+    table is built in several tasks for a part of the queries. With fewer codes than ``k`` all
     are returned. Null codes take no part; an empty table gives no rows.
     """
     codes = store(codes.where("vec_id is not null and code is not null").dropDuplicates(["vec_id"]), "codes")
     queries = store(queries.where("vec_id is not null and code is not null").dropDuplicates(["vec_id"]), "code-queries")
-    tables, blocks = (max(1, -(-codes.count() // table_codes)), max(1, -(-queries.count() // QUERY_ROWS)))
+    tables = max(1, -(-codes.count() // table_codes))
+    parts = max(1, 4 * codes.sparkSession.sparkContext.defaultParallelism // tables)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
 
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asked) and len(held):
-            held = held.sort_values(["code", "vec_id"])
-            ids, all_codes = held["vec_id"].to_numpy(), held["code"].to_numpy().view(np.uint64)
-            heads = np.flatnonzero(np.concatenate(([True], all_codes[1:] != all_codes[:-1])))
-            counts = np.diff(heads, append=len(ids))
-            tables = SegmentTables(all_codes[heads])
-            for query_id, code in zip(asked["vec_id"], asked["code"].to_numpy().view(np.uint64)):
-                rows, distances = tables.nearest(code, counts, k + 1)
-                # equal codes are sorted by id, so the first k + 1 of each are enough
-                found = [(d, i) for r, d in zip(rows.tolist(), distances.tolist())
-                         for i in ids[heads[r]:heads[r] + min(counts[r], k + 1)].tolist() if i != query_id]
-                out += [(query_id, i, d) for d, i in heapq.nsmallest(k, found)]
+    def build(held: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, SegmentTables]:
+        held = held.sort_values(["value", "vec_id"])
+        ids, all_codes = held["vec_id"].to_numpy(), held["value"].to_numpy().view(np.uint64)
+        heads = np.flatnonzero(np.concatenate(([True], all_codes[1:] != all_codes[:-1])))
+        return ids, heads, np.diff(heads, append=len(ids)), SegmentTables(all_codes[heads])
+
+    def search(table: tuple[np.ndarray, np.ndarray, np.ndarray, SegmentTables], asked: pd.DataFrame) -> pd.DataFrame:
+        (ids, heads, counts, segments), out = table, []
+        for query_id, code in zip(asked["vec_id"], asked["value"].to_numpy().view(np.uint64)):
+            rows, distances = segments.nearest(code, counts, k + 1)
+            # equal codes are sorted by id, so the first k + 1 of each are enough
+            found = [(d, i) for r, d in zip(rows.tolist(), distances.tolist())
+                     for i in ids[heads[r]:heads[r] + min(counts[r], k + 1)].tolist() if i != query_id]
+            out += [(query_id, i, d) for d, i in heapq.nsmallest(k, found)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "distance"])
-    found = (queries.select("*", part(blocks).alias("block"), every(tables).alias("table"))
-             .groupBy("table", "block")
-             .cogroup(codes.select("*", part(tables).alias("table"), every(blocks).alias("block"))
-                      .groupBy("table", "block"))
-             .applyInPandas(search, "query_id long, vec_id long, distance int"))
+    value = F.col("code").alias("value")
+    found = _answer(queries.select("vec_id", value, part(parts).alias("part")).withColumn("table", every(tables)),
+                    codes.select("vec_id", value, part(tables).alias("table")).withColumn("part", every(parts)),
+                    ["table", "part"], build, search, "query_id long, vec_id long, distance int")
     return _best(found, "distance", k)
 
 
