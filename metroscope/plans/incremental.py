@@ -133,10 +133,13 @@ def current_rows(spark: SparkSession, store: str, key: list[str]) -> DataFrame:
             .drop("_r", "_seq", "delivery"))
 
 
-def upsert_changed(spark: SparkSession, store: str, rows: DataFrame, key: list[str]) -> DataFrame:
+def upsert_changed(spark: SparkSession, store: str, rows: DataFrame, key: list[str],
+                   period: str | None = None) -> DataFrame:
     """Write only the rows that the store lacks or holds differently; returns the current table.
 
-    Rows that are equal in ``key`` are copies. Without any change nothing is written.
+    They are applied as one delivery, or one for each value of the column ``period``
+    in ascending order. Rows that are equal in ``key`` are copies. Without any change
+    nothing is written; after a stop the next run applies the periods that are left.
     """
     wanted = rows.dropDuplicates(key)
     applied = applied_log(spark, store)
@@ -144,8 +147,10 @@ def upsert_changed(spark: SparkSession, store: str, rows: DataFrame, key: list[s
     if applied:
         wanted = wanted.subtract(current_rows(spark, store, key).select(*rows.columns))
     changed = store_table(wanted, "changed-rows")
-    if not changed.isEmpty():
-        upsert_deliveries(spark, store, changed.withColumn("delivery", F.lit(f"change{seq}")), [f"change{seq}"], key)
+    when = F.col(period) if period else F.lit(None)
+    name = F.concat_ws("-", F.lit(f"change{seq}"), when.cast("string"))
+    periods = changed.select(when.alias("period"), name.alias("delivery")).distinct().orderBy("period").collect()
+    upsert_deliveries(spark, store, changed.withColumn("delivery", name), [r["delivery"] for r in periods], key)
     return current_rows(spark, store, key).select(*rows.columns)
 
 
@@ -159,13 +164,13 @@ def apply_panel_deliveries(spark: SparkSession, deliveries: list[tuple[str, Data
 
 
 def incremental_panel_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Upsert the delivered panel into a stored table keyed by metro and quarter.
+    """Upsert the delivered panel, year by year, into a stored table keyed by metro and quarter.
 
     New quarters and revised rows are found by comparing with the store, so a
     delivery may bring later quarters of a known year.
     """
     store = store or store_for(spark, "incremental_panel_upsert", data_dir)
-    return upsert_changed(spark, store, read_table(spark, data_dir, "metro_quarterly"), PANEL_KEY)
+    return upsert_changed(spark, store, read_table(spark, data_dir, "metro_quarterly"), PANEL_KEY, "year")
 
 
 # ---- monthly price releases --------------------------------------------------

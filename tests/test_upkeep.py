@@ -158,6 +158,14 @@ def test_panel_upsert_takes_revisions_and_later_quarters(spark, scratch):
     assert len(incremental.applied_log(spark, store)) == 2  # the repeated delivery wrote nothing
 
 
+def test_panel_upsert_applies_years_in_order(spark, scratch):
+    store, rows = f"{scratch}/store", [panel_row(1, y, q, "A", fhfa_yoy=0.1) for y in (2012, 2010, 2011) for q in (1, 2)]
+    data = write_tables(spark, scratch, metro_quarterly=rows + rows[:2])
+    for _ in range(2):
+        assert incremental.incremental_panel_upsert(spark, data, store=store).count() == 6
+    assert [d for _, d in incremental.applied_log(spark, store)] == ["change0-2010", "change0-2011", "change0-2012"]
+
+
 def test_one_delivery_alone_follows_those_before(spark, scratch):
     store = f"{scratch}/store"
     folder = write_tables(spark, scratch, metro_quarterly=[panel_row(1, 2010, 1, "A", fhfa_yoy=0.1)])
