@@ -252,10 +252,10 @@ def metro_opportunity_report(spark: SparkSession, data_dir: str, min_year: int =
     """
     out_dir = out_dir or default_output_dir(spark, "metro_opportunity_report")
     card = write_table(scorecard_from(_panel(spark, data_dir), min_year, weights, min_pairs),
-                       f"{out_dir}/metro_scores_and_correlation")
+                       f"{out_dir}/metro_scorecard")
     by_score = rank_desc(card, "composite_score").select("rank", "metro_name", "composite_score", *SCALED)
-    by_score = write_table(by_score, f"{out_dir}/metro_rank_overall_composite", order_by=["rank"])
-    by_corr = write_table(rank_by_correlation_from(card), f"{out_dir}/metro_rank_by_firm_housing_correlation",
+    by_score = write_table(by_score, f"{out_dir}/metro_rank_by_score", order_by=["rank"])
+    by_corr = write_table(rank_by_correlation_from(card), f"{out_dir}/metro_rank_by_correlation",
                           order_by=["rank"])
     report_count("metros ranked by score", by_score)
     report_count("metros ranked by correlation", by_corr)
