@@ -172,3 +172,19 @@ def test_dominance_counts_match_all_pairs(spark, many, levels):
     got = dominance_counts(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()
     assert sorted(tuple(r) for r in got) == sorted(
         (*p, sum(beats(o, p) for o in rows), sum(beats(p, o) for o in rows)) for p in set(rows))
+
+
+def test_dominance_counts_of_many_rows_are_not_broadcast(spark):
+    rng = np.random.default_rng(5)
+    rows = np.column_stack([rng.random((3000, 2)), rng.integers(0, 40, 3000), np.repeat(rng.random(1500), 2)])
+    rows[:200] = rows[200:400]  # equal rows
+    at_least = np.all(rows[:, None] >= rows, axis=2)
+    beats = at_least & ~at_least.T
+    df = spark.createDataFrame(rows.tolist(), "a double, b double, c double, d double")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        got = dominance_counts(df, df.columns).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(tuple(r) for r in got) == sorted({(*p, up, down) for p, up, down in zip(
+        map(tuple, rows.tolist()), beats.sum(axis=0).tolist(), beats.sum(axis=1).tolist())})
