latest_housing_per_city: drop old housing rows before the join to cities

Symptom: latest_housing_per_city shuffled 134 MB for 10 MB of tables; the largest shuffle, 53 MB, held every housing row of every month just to find each city's latest ones.
Evidence: In the event log the stage before the last join wrote all 1,277,082 combined rows, and the result has 6,395.
Fix: The latest date of each city is stored first, so Spark knows its size and broadcasts it only within its own limit. Rows whose date is no city's latest are dropped before that join; those dates are few, as the calendar bounds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 626 -> 537 s, shuffle 2.02 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 2260 -> 1860 s, shuffle 12.48 -> 6.91 GB, spill 0.74 -> 0.74 GB, read 3.06 -> 3.07 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 570 -> 538 s, shuffle 2.04 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -58,13 +58,19 @@ def latest_snapshot_from(combined: DataFrame, per_city: bool = False) -> DataFra
 
     By default one table-wide latest date (a scalar subquery) applies; with
     ``per_city`` each cleaned (city, state) keeps its own latest date.
+
+    Most housing rows are history. The dates that are the latest of any city are few,
+    as the calendar bounds them, so rows of other dates go before the join to the
+    cities, which shuffles the housing rows only if the cities are too many to broadcast.
     """
     housing = with_clean_keys(combined)
     if not per_city:
         return housing.where(F.col("date") == housing.agg(F.max("date")).scalar())
-    keyed = housing.withColumn("_gk", F.struct("city", "state"))
-    latest = keyed.groupBy("_gk").agg(F.max("date").alias("date"))
-    return keyed.join(latest, ["_gk", "date"]).select(*HOUSING_COLUMNS)
+    keyed = housing.withColumn("_gk", F.struct("city", "state")).drop("city", "state")
+    latest = stored_side(keyed.groupBy("_gk").agg(F.max("date").alias("date")))
+    dates = F.broadcast(latest.select("date").distinct())
+    found = keyed.join(dates, "date", "left_semi").join(latest, ["_gk", "date"])
+    return found.select("_gk.*", *HOUSING_COLUMNS[2:])
 
 
 def latest_housing_from(hpi: DataFrame, series: DataFrame, clean_keys_first: bool = False) -> DataFrame:

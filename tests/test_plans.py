@@ -1,5 +1,7 @@
 """Physical plans: no Python evaluation and no single-partition exchange on row-level data."""
 
+import datetime
+
 import pytest
 
 from metroscope.plans import companies, housing, panel, prices, scoring, summaries
@@ -84,3 +86,25 @@ def test_company_match_without_broadcast_gives_the_same_rows(spark, data_root):
             else:
                 spark.conf.set(k, v)
     assert a == b
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_old_housing_rows_go_before_the_shuffle_to_each_citys_latest_date(spark, broadcast_limit):
+    row = lambda city, state, day, index: (city, state, day and datetime.date(2020, day, 1), index, *[None] * 6)
+    rows = [row("alder", "tx", 1, 1.0), row("Alder ", "TX", 3, 2.0), row("alder", "tx", 3, 3.0), row("alder", "tx", 3, 3.0),
+            row("Birch", "OH", 1, 4.0), row("Birch", "OH", None, 5.0), row("Cedar", "OH", None, 6.0),
+            row(None, None, 1, 7.0), row(None, None, 3, 8.0), row(None, "TX", 1, 9.0), row("Alder", None, 2, 10.0)]
+    combined = spark.createDataFrame(rows, "city string, state string, date date, hpi_index double, RegionID long, SizeRank long, "
+                                           "RegionName string, RegionType string, StateName string, price double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        latest = housing.latest_snapshot_from(combined, per_city=True)
+        found, plan = latest.collect(), _plan(latest)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert latest.columns == housing.HOUSING_COLUMNS
+    assert sorted((r["hpi_index"], r["city"], r["state"]) for r in found) == [
+        (2.0, "Alder", "TX"), (3.0, "Alder", "TX"), (3.0, "Alder", "TX"), (4.0, "Birch", "OH"), (8.0, None, None),
+        (9.0, None, "TX"), (10.0, "Alder", None)]
+    assert "LeftSemi" in plan and ("hashpartitioning(_gk" in plan) == (broadcast_limit == "-1")
