@@ -6,6 +6,7 @@ import pytest
 
 from metroscope.plans import companies, housing, panel, prices, scoring, summaries
 from metroscope.sources.tables import read_table
+from tests.tables import business, listing, write_tables
 
 
 def _plan(df) -> str:
@@ -108,3 +109,19 @@ def test_old_housing_rows_go_before_the_shuffle_to_each_citys_latest_date(spark,
         (2.0, "Alder", "TX"), (3.0, "Alder", "TX"), (3.0, "Alder", "TX"), (4.0, "Birch", "OH"), (8.0, None, None),
         (9.0, None, "TX"), (10.0, "Alder", None)]
     assert "LeftSemi" in plan and ("hashpartitioning(_gk" in plan) == (broadcast_limit == "-1")
+
+
+def test_resolved_companies_shuffle_source_numbers_grouped_by_place(spark, scratch):
+    listings = [listing(5, "Alder Co", " alder"), listing(5, "Alder Co", " alder"), listing(6, None, "Alder"), listing(7, "Birch", None, industry="Retail"),
+                listing(8, "birch", None)]
+    feed = [business(3, name="ALDER co", day=1, industry="Old"), business(3, name="alder  co", day=2), business(4, name="")]
+    folder = write_tables(spark, scratch, companies_major=[], businesses_active=feed, company_directory=listings)
+    found = companies.unique_companies_from(companies.read_sources(spark, folder))
+    assert sorted((r["source"], r["source_id"], r["name"], r["industry"], r["sources"], r["rows"]) for r in found.collect()) == [
+        ("businesses_active", 3, "alder  co", None, ["businesses_active", "company_directory"], 2),
+        ("businesses_active", 4, "", None, ["businesses_active"], 1),
+        ("company_directory", 6, None, None, ["company_directory"], 1),
+        ("company_directory", 7, "Birch", "Retail", ["company_directory"], 1),
+        ("company_directory", 8, "birch", None, ["company_directory"], 1)]
+    plan = _plan(found)
+    assert "Exchange hashpartitioning(state" in plan and "partial_collect_set(nth" in plan
