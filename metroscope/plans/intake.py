untyped_csv_intake: find the types and store a CSV delivery in one read

Symptom: untyped_csv_intake read every CSV file twice, once to find the column types and once to store the typed table.
Evidence: In the event log each delivery had two full CSV scans; the scans for the types took about 75 of 140 CPU seconds.
Fix: The first 200 rows give the types to try. The table is written with them while every cell is checked, and is written again only if a later cell needs another type. Tables of over 100 columns keep the separate read, as checking them would send too much from each task to the driver.
Effect: at 1 GB of input CPU 1359 -> 1225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 5.12 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6839 -> 5051 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.19 -> 30.79 GB, longest task 61 -> 63 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1351 -> 1067 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 5.12 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,17 +11,24 @@ from metroscope.plans.scoring import METRICS
 from metroscope.session import default_output_dir
 from metroscope.sources.files import (CSV_NULL_TOKENS, csv_layouts, csv_text, known_cells, store, typed, typed_cell,
                                       write_table)
-from metroscope.sources.inference import column_profiles
+from metroscope.sources.inference import column_profiles, profiled_on_read, schema_of
 from metroscope.sources.tables import TABLE_SCHEMAS
 
+# Rows of a delivery that give the types to try first.
+FIRST_ROWS = 200
+# Checking cells during the write makes every task send the driver about 2 KB per column, too much for wider tables.
+MOST_CHECKED_COLUMNS = 100
 REPORT = "table_name string, column_name string, position int, data_type string, rows bigint, non_missing bigint"
 
 
 def load_untyped(spark: SparkSession, deliveries: dict[str, str], out_dir: str | None = None) -> DataFrame:
     """Store CSV deliveries, table name to path, as typed tables without knowing their types.
 
-    Each column's type comes from all its values. Returns one row per table and
-    column with its type and how many of the rows have a value.
+    Each column's type comes from all its values. A table is written with the types of
+    its first rows while all its cells are checked, so most deliveries are read once; if
+    a later cell needs another type, the table is written again before the next one.
+    Tables of over ``MOST_CHECKED_COLUMNS`` columns are read for their types first.
+    Returns one row per table and column with its type and how many of the rows have a value.
     """
     out_dir = out_dir or default_output_dir(spark, "load_untyped")
     report = []
@@ -32,8 +39,16 @@ def load_untyped(spark: SparkSession, deliveries: dict[str, str], out_dir: str |
             text = part if text is None else text.unionByName(part, allowMissingColumns=True)
         if text is None:
             continue
-        profiles = column_profiles(text)
-        write_table(typed(text, T.StructType([T.StructField(p.name, p.data_type) for p in profiles])), f"{out_dir}/{name}")
+        if len(text.columns) > MOST_CHECKED_COLUMNS:
+            profiles, tried = column_profiles(text), None
+        else:
+            first = column_profiles(spark.createDataFrame(text.head(FIRST_ROWS), text.schema))
+            checked, all_profiles = profiled_on_read(text, first)
+            tried = schema_of(first)
+            write_table(typed(checked, tried), f"{out_dir}/{name}")
+            profiles = all_profiles()
+        if schema_of(profiles) != tried:
+            write_table(typed(text, schema_of(profiles)), f"{out_dir}/{name}")
         report += [(name, p.name, i + 1, p.data_type.simpleString(), p.rows, p.non_missing) for i, p in enumerate(profiles)]
     return spark.createDataFrame(report, REPORT)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,11 @@ class ColumnProfile:
     non_missing: int
 
 
+def _narrowest(fits: int | None) -> T.DataType:
+    """The first type of the ladder among those that fit all cells of a column."""
+    return next((t for i, t in enumerate(LADDER) if (fits or 0) >> i & 1), T.StringType())
+
+
 def _fitting_types(value: Column) -> Column:
     """One bit for each type of the ladder that a stripped text is a value of."""
     return (F.when(~value.rlike("^[-+0-9ITtFf]"), 0)  # the first character rules out most text
@@ -58,12 +64,38 @@ def column_profiles(text: DataFrame) -> list[ColumnProfile]:
     profiles = []
     for position, name in enumerate(text.columns):
         row = found.get(position)
-        fits = row["fits"] or 0 if row else 0
-        data_type = next((t for i, t in enumerate(LADDER) if fits >> i & 1), T.StringType())
+        data_type = _narrowest(row["fits"] if row else None)
         profiles.append(ColumnProfile(name, data_type, row["rows"] if row else 0, row["non_missing"] if row else 0))
     return profiles
 
 
+def profiled_on_read(text: DataFrame, first: list[ColumnProfile]) -> tuple[DataFrame, Callable[[], list[ColumnProfile]]]:
+    """``text``, and a function that gives its ``column_profiles`` once an action has read all of it.
+
+    ``first`` are the profiles of some of its rows. A column whose cells there are of no
+    narrower type is text whatever follows, so its cells are only counted.
+    """
+    is_text = {p.name for p in first if p.non_missing and isinstance(p.data_type, T.StringType)}
+    unsettled = [c for c in text.columns if c not in is_text]
+    stripped = F.transform(F.array(*[F.col(f"`{c}`") for c in unsettled]), strip_text)
+    fits = F.transform(stripped, lambda cell: F.when(cell.isNotNull(), _fitting_types(cell)))
+    seen = Observation()
+    watched = text.select(F.struct(*[F.col(f"`{c}`") for c in text.columns]).alias("row"), fits.alias("fits")).observe(
+        seen, F.count("*").alias("rows"),
+        *[F.count(F.col("row").getField(c)).alias(f"non_missing {c}") for c in text.columns],
+        *[F.bit_and(F.get("fits", F.lit(i))).alias(f"fits {c}") for i, c in enumerate(unsettled)])
+
+    def profiles() -> list[ColumnProfile]:
+        found = seen.get
+        return [ColumnProfile(c, _narrowest(found.get(f"fits {c}")), found["rows"], found[f"non_missing {c}"])
+                for c in text.columns]
+    return watched.select("row.*"), profiles
+
+
+def schema_of(profiles: list[ColumnProfile]) -> T.StructType:
+    return T.StructType([T.StructField(p.name, p.data_type) for p in profiles])
+
+
 def inferred_schema(text: DataFrame) -> T.StructType:
     """The schema that ``column_profiles`` finds."""
-    return T.StructType([T.StructField(p.name, p.data_type) for p in column_profiles(text)])
+    return schema_of(column_profiles(text))

@@ -64,6 +64,30 @@ def test_untyped_load_reports_types_and_gaps(spark, tmp_path):
     assert sorted(map(tuple, stored.collect()), key=str) == [(1, None), (2, "a\nb"), (3, None)]
 
 
+def test_untyped_load_reads_a_delivery_once_unless_a_late_cell_changes_a_type(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "FIRST_ROWS", 2)
+    profiled, written = [], []
+    profiles, write = intake.column_profiles, intake.write_table
+    monkeypatch.setattr(intake, "column_profiles", lambda text: profiled.append(text.count()) or profiles(text))
+    monkeypatch.setattr(intake, "write_table", lambda df, path: written.append(path.rpartition("/")[2]) or write(df, path))
+    head = ["id", 'a "b".c', "day", "sparse", "fits", "row"]
+    even = [[1, "x", "2024-01-01", "NA", "true", 1.5], [2, "7", "", "", "FALSE", 2], [" 3 ", "", "2024-02-29", "", "", 1], [3, "", "", "", "", ""]]
+    late = [*even, ["4.5", "8", "2024-02-30", "12", "no", "NaN"]]
+    paths = {"even": _csv(tmp_path / "even.csv", head, even), "late": _csv(tmp_path / "late.csv", head, late)}
+    report = intake.load_untyped(spark, paths, str(tmp_path / "out"))
+    found = {name: [tuple(r)[1:] for r in report.collect() if r["table_name"] == name] for name in paths}
+    assert found["even"] == [("id", 1, "bigint", 4, 4), ('a "b".c', 2, "string", 4, 2), ("day", 3, "date", 4, 2),
+                             ("sparse", 4, "string", 4, 0), ("fits", 5, "boolean", 4, 2), ("row", 6, "double", 4, 3)]
+    assert found["late"] == [("id", 1, "double", 5, 5), ('a "b".c', 2, "string", 5, 3), ("day", 3, "string", 5, 3),
+                             ("sparse", 4, "bigint", 5, 1), ("fits", 5, "string", 5, 3), ("row", 6, "double", 5, 3)]
+    assert profiled == [2, 2] and written == ["even", "late", "late"]
+    stored = spark.read.parquet(str(tmp_path / "out" / "late")).where("id = 4.5").collect()
+    assert [tuple(r) for r in stored] == [(4.5, "8", "2024-02-30", 12, "no", None)]
+    monkeypatch.setattr(intake, "MOST_CHECKED_COLUMNS", 5)
+    wide = intake.load_untyped(spark, {"late": paths["late"]}, str(tmp_path / "wide"))
+    assert [tuple(r)[1:] for r in wide.collect()] == found["late"] and profiled[2:] == [5] and written[3:] == ["late"]
+
+
 def test_a_bad_date_leaves_the_stored_index_unchanged(spark, tmp_path):
     head, out = ["City", "State", "Date", "hpi_index"], str(tmp_path / "out")
     good = _csv(tmp_path / "good.csv", head, [[" Alder", "NA", "03/31/2015", "NaN"], ["nan", "tx ", "", "101.5"]])
